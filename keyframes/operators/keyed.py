@@ -108,7 +108,7 @@ def valid_upsert(count_col: str = "count", name_col: str = "name", max_length: i
     return F.col(count_col).isNotNull() & F.col(name_col).isNotNull() & (F.char_length(name_col) <= max_length)
 
 
-def apply_changes(
+def change_state(
     changes: DataFrame,
     *,
     order_col: str = "seq",
@@ -120,44 +120,81 @@ def apply_changes(
     max_length: int = 50,
     with_deletes: bool = True,
 ) -> DataFrame:
-    """Final state of a table keyed by (count, name) after an ordered change log.
-
-    Upserts create their key; a named value (``given_col``) sets or clears it
-    and an unnamed one keeps it. A delete removes every row with its name.
+    """Reduce a change log to mergeable state rows.
 
-    Applying the log in order has a closed form that needs no sequential pass:
-    with ``D`` the last delete of a name, a key exists at the end when its last
-    valid upsert comes after ``D``, and its value is the one named by its last
-    upsert that both names the value and comes after ``D`` (NULL if none). Both
-    are maxima, so the whole log reduces with partial aggregation and one join
-    of per-key state to per-name deletes.
+    Per key ``(count, name)``: the seq of its last valid upsert and the last
+    upsert that names the value (seq and value). Per name (with a NULL count):
+    the seq of its last delete. Every field is a maximum, so state from any
+    split of the log merges by taking maxima again (see ``merge_change_state``).
     """
     keyed = changes.where((F.col(op_col) == "upsert") & valid_upsert(count_col, name_col, max_length))
+    named = F.when(F.col(given_col), F.struct(F.col(order_col).alias("seq"), F.col(value_col).alias("value")))
     state = keyed.groupBy(count_col, name_col).agg(
-        F.max(order_col).alias("__last_upsert"),
-        F.max(F.when(F.col(given_col), F.struct(F.col(order_col).alias("seq"), F.col(value_col).alias("v")))).alias(
-            "__named"
-        ),
+        F.max(order_col).alias("last_upsert"),
+        F.max(named).alias("named"),
+        F.lit(None).cast("bigint").alias("last_delete"),
     )
     if with_deletes:
         deletes = (
             changes.where((F.col(op_col) == "delete") & F.col(name_col).isNotNull())
             .groupBy(name_col)
-            .agg(F.max(order_col).alias("__last_delete"))
+            .agg(F.max(order_col).alias("last_delete"))
+            .select(
+                F.lit(None).cast("bigint").alias(count_col),
+                F.col(name_col),
+                F.lit(None).cast("bigint").alias("last_upsert"),
+                F.lit(None).cast(state.schema["named"].dataType).alias("named"),
+                F.col("last_delete"),
+            )
         )
-        state = state.join(deletes, on=name_col, how="left")
-    else:
-        state = state.withColumn("__last_delete", F.lit(None).cast("bigint"))
-    after_delete = F.col("__last_delete").isNull()
-    present = after_delete | (F.col("__last_upsert") > F.col("__last_delete"))
-    named_after = after_delete | (F.col("__named.seq") > F.col("__last_delete"))
-    return state.where(present).select(
-        F.col(count_col),
-        F.col(name_col),
-        F.when(named_after, F.col("__named.v")).alias(value_col),
+        state = state.unionByName(deletes)
+    return state
+
+
+def merge_change_state(state: DataFrame, count_col: str = "count", name_col: str = "name") -> DataFrame:
+    """Combine state rows from several parts of a log into one row per key or name."""
+    return state.groupBy(count_col, name_col).agg(
+        F.max("last_upsert").alias("last_upsert"), F.max("named").alias("named"), F.max("last_delete").alias("last_delete")
     )
 
 
+def resolve_change_state(
+    state: DataFrame, count_col: str = "count", name_col: str = "name", value_col: str = "comment"
+) -> DataFrame:
+    """The table the log leaves behind, from (possibly unmerged) state rows.
+
+    With ``D`` the last delete of a name, a key exists when its last valid
+    upsert comes after ``D``; its value is the one named by its last naming
+    upsert if that also comes after ``D``, else NULL.
+    """
+    keys = state.where(F.col(count_col).isNotNull()).groupBy(count_col, name_col).agg(
+        F.max("last_upsert").alias("last_upsert"), F.max("named").alias("named")
+    )
+    deletes = state.where(F.col(count_col).isNull()).groupBy(name_col).agg(F.max("last_delete").alias("last_delete"))
+    joined = keys.join(deletes, on=name_col, how="left")
+    no_delete = F.col("last_delete").isNull()
+    present = no_delete | (F.col("last_upsert") > F.col("last_delete"))
+    named_after = no_delete | (F.col("named.seq") > F.col("last_delete"))
+    return joined.where(present).select(
+        F.col(count_col), F.col(name_col), F.when(named_after, F.col("named.value")).alias(value_col)
+    )
+
+
+def apply_changes(changes: DataFrame, *, with_deletes: bool = True, **columns) -> DataFrame:
+    """Final state of a table keyed by (count, name) after an ordered change log.
+
+    Upserts create their key; a named value (``comment_given``) sets or clears
+    it and an unnamed one keeps it. A delete removes every row with its name.
+
+    Applying the log in order has a closed form that needs no sequential pass
+    (``resolve_change_state``): the whole log reduces with partial aggregation
+    and one join of per-key state to per-name deletes.
+    """
+    state = change_state(changes, with_deletes=with_deletes, **columns)
+    names = {k: columns[k] for k in ("count_col", "name_col", "value_col") if k in columns}
+    return resolve_change_state(state, **names)
+
+
 def rejected_changes(
     changes: DataFrame,
     *,

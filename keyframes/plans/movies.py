@@ -326,6 +326,11 @@ FROM movie_catalog c FULL OUTER JOIN avgs a ON c.movie_id = a.movie_id
 """
 
 
+def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's average rating with its title and genres (full outer join by id), not written."""
+    return ops.merge_movies(_catalog(spark, data_dir), average_ratings(spark, data_dir))
+
+
 def merge_movie_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies and their average rating, full outer join by id, written to table movies_data."""
     averages = average_ratings_to_table(spark, data_dir)
@@ -391,3 +396,32 @@ def write_bucketed_ratings(spark: SparkSession, data_dir: str, buckets: int = 2)
     """The upserted ratings written bucketed by key hash and sorted by key within buckets."""
     key = ["user_id", "movie_id", "ts"]
     return save_table(_upserted(spark, data_dir), "ratings_bucketed", bucket_by=key, buckets=buckets)
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie from mergeable theta sketches (exact for small counts)."""
+    from keyframes.operators.approx import approx_distinct
+
+    ratings = read_table(spark, data_dir, "movie_ratings")
+    return approx_distinct(ratings, "movie_id", "user_id", "raters_estimate")
+
+
+def approx_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An observed rating near each movie's median, over distinct lines with a rating."""
+    from keyframes.operators.approx import approx_median
+
+    lines = distinct_lines(read_table(spark, data_dir, "movie_ratings").select("line_no", "movie_id", "rating"))
+    return approx_median(lines, "movie_id", "rating", "median_rating")
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings for movies users tagged but never rated, from an ALS model of all ratings."""
+    from keyframes.operators.recommend import fit_ratings_model, predict_pairs, unseen_pairs
+
+    from keyframes.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    ratings = ops.current_ratings(read_table(spark, data_dir, "movie_ratings"))
+    model = fit_ratings_model(ratings)
+    asked = unseen_pairs(read_table(spark, data_dir, "movie_tags"), ratings)
+    return predict_pairs(model, asked)
