@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LAST = "__last"
 _ORDER = "__order"
@@ -21,22 +22,49 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+_FIXED_WIDTH = (
+    T.BooleanType,
+    T.ByteType,
+    T.ShortType,
+    T.IntegerType,
+    T.LongType,
+    T.FloatType,
+    T.DoubleType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
+
+
 def latest_by_key(
     df: DataFrame,
     key: str | Sequence[str],
     order_by: str,
     columns: Sequence[str] | None = None,
     keep_order: bool = False,
+    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key, taken from the row with the largest ``order_by``.
 
-    Implemented as ``max(struct(order, values...))`` per key: an ordinary
-    aggregate, so each task combines its own rows before the shuffle and a hot
-    key never has to be sorted in one place. Exact repeats collapse for free.
+    An ordinary aggregate, so each task combines its own rows before the
+    shuffle and a hot key is never sorted in one place; exact repeats collapse
+    for free. Fixed-width values use ``max_by`` per column, which runs as a
+    hash aggregation; other values ride in ``max(struct(order, values...))``.
+    ``partition_by`` (a subset of the key) shuffles by those columns first, so
+    a following aggregation on them needs no second shuffle.
     """
     key = _names(key)
     if columns is None:
         columns = [c for c in df.columns if c not in key and c != order_by]
+    if partition_by:
+        df = df.repartition(*partition_by)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in columns):
+        aggs = [F.max_by(F.col(c), F.col(order_by)).alias(c) for c in columns]
+        if keep_order or not aggs:
+            aggs.append(F.max(order_by).alias(order_by))
+        out = [*key, *columns, *([order_by] if keep_order else [])]
+        return df.groupBy(*key).agg(*aggs).select(*out)
     last = F.max(F.struct(F.col(order_by).alias(_ORDER), *[F.col(c) for c in columns])).alias(_LAST)
     out = [*(F.col(k) for k in key), *(F.col(f"{_LAST}.{c}").alias(c) for c in columns)]
     if keep_order:
