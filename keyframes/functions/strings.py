@@ -90,16 +90,20 @@ def contains_text(c, needle: str, ignore_case: bool = False) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-@F.pandas_udf(T.StringType())
-def _normalise(values: pd.Series) -> pd.Series:
+def _normalise_series(values: pd.Series) -> pd.Series:
     return values.str.normalize("NFC").str.strip().str.lower()
 
 
-@F.pandas_udf(T.StringType())
-def _fold(values: pd.Series) -> pd.Series:
+def _fold_series(values: pd.Series) -> pd.Series:
     return values.str.strip().str.lower()
 
 
+# Marked non-deterministic only so the optimizer neither copies the call into a
+# pushed-down filter nor evaluates it twice; the functions themselves are pure.
+_normalise = F.pandas_udf(_normalise_series, T.StringType()).asNondeterministic()
+_fold = F.pandas_udf(_fold_series, T.StringType()).asNondeterministic()
+
+
 def normalise_text(c, unicode_form: bool = True) -> Column:
     """Unicode NFC (optional), white space trimmed at both ends, full lower case.
 

@@ -96,15 +96,20 @@ def upsert(
 def get_by_keys(df: DataFrame, keys: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows whose key is among ``keys``; a missing key gives no row.
 
-    A semi join: repeated keys give one row, and the planner broadcasts the key
-    side only when its measured size is small.
+    A semi join against the distinct keys: repeated keys give one row and are
+    combined before the shuffle; the planner broadcasts the key side only when
+    its measured size is small.
     """
-    return df.join(keys.select(*_names(key)), on=_names(key), how="left_semi")
+    return df.join(keys.select(*_names(key)).distinct(), on=_names(key), how="left_semi")
 
 
 def delete_keys(df: DataFrame, keys: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Remove whole rows by key; an unknown key is a no-op."""
-    return df.join(keys.select(*_names(key)), on=_names(key), how="left_anti")
+    """Remove whole rows by key; an unknown key is a no-op.
+
+    Keys are made distinct first (combined inside each task), so a key named
+    very many times does not pile up in one join partition.
+    """
+    return df.join(keys.select(*_names(key)).distinct(), on=_names(key), how="left_anti")
 
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:

@@ -23,14 +23,13 @@ RATING_KEY = ("user_id", "movie_id", "ts")
 def keyed_ratings(ratings: DataFrame, key: Sequence[str] = RATING_KEY, order_by: str = "line_no") -> DataFrame:
     """Ratings as a keyed table: per key, the row with the largest line number.
 
-    With the default key the rows are shuffled by (movie_id, user_id): that one
-    shuffle serves the key reduction and the distinct-rater or distinct-movie
-    counts after it, and no (movie, user) pair is large enough to be hot.
+    The reduction is a hash aggregation that combines rows inside each task
+    before the shuffle, so redelivered copies of a line collapse map-side even
+    when one line is repeated very many times.
     """
     columns = [c for c in ("user_id", "movie_id", "rating", "ts") if c not in key]
-    pairs = ["movie_id", "user_id"] if {"movie_id", "user_id"} <= set(key) else None
     rows = ratings.select("user_id", "movie_id", "rating", "ts", order_by)
-    return latest_by_key(rows, list(key), order_by, columns, partition_by=pairs)
+    return latest_by_key(rows, list(key), order_by, columns)
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
