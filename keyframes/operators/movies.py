@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyframes.functions.strings import contains_text, genre_tokens, normalise_text
@@ -99,6 +99,48 @@ def average_by_occupation(keyed: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def top_movies_by_genre(keyed: DataFrame, catalog: DataFrame, k: int = 10, min_ratings: int = 5) -> DataFrame:
+    """The ``k`` best-rated movies of each genre token among movies with enough ratings.
+
+    Ranked by mean rating, then rating count, then movie id. The rank filter is
+    a literal, so each task keeps only its own top ``k`` per genre before the
+    shuffle and a genre holding most movies is never ranked in one place.
+    """
+    per_movie = _sums(keyed, "movie_id").where(F.col("__n") >= min_ratings)
+    stats = per_movie.select("movie_id", F.col("__n").alias("ratings"), (F.col("__s") / F.col("__n")).alias("average"))
+    genres = movie_genres(catalog).join(catalog.select("movie_id", "title"), "movie_id")
+    order = Window.partitionBy("genre").orderBy(F.desc("average"), F.desc("ratings"), F.asc("movie_id"))
+    ranked = stats.join(genres, "movie_id").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "ratings", "average"
+    )
+
+
+def rating_distribution(keyed: DataFrame) -> DataFrame:
+    """How many kept ratings each movie has at each rating value."""
+    rated = keyed.where(F.col("rating").isNotNull())
+    return rated.groupBy("movie_id", "rating").agg(F.count("*").alias("ratings"))
+
+
+def year_of(ts: Column) -> Column:
+    """UTC calendar year of epoch seconds."""
+    return F.year(F.date_from_unix_date(F.floor(ts / 86400).cast("int")))
+
+
+def genre_trend_by_year(keyed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rating count and mean per genre token and UTC year of the rating time.
+
+    Ratings are summed per (movie, year) first, so the join to genre tokens
+    sees one row per movie and year, not one per rating.
+    """
+    rated = keyed.where(F.col("rating").isNotNull()).withColumn("year", year_of(F.col("ts")))
+    per_movie = rated.groupBy("movie_id", "year").agg(F.count("*").alias("__n"), F.sum("rating").alias("__s"))
+    joined = per_movie.join(movie_genres(catalog), "movie_id")
+    return joined.groupBy("genre", "year").agg(
+        F.sum("__n").alias("ratings"), (F.sum("__s") / F.sum("__n")).alias("average")
+    )
+
+
 def genre_token_counts(catalog: DataFrame) -> DataFrame:
     return movie_genres(catalog).groupBy("genre").agg(F.count("*").alias("movies"))
 

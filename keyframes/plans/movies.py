@@ -425,3 +425,46 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_ratings_model(ratings)
     asked = unseen_pairs(read_table(spark, data_dir, "movie_tags"), ratings)
     return predict_pairs(model, asked)
+
+
+TOP_RATED_MOVIES_BY_GENRE_SQL = f"""
+WITH kept AS ({KEYED_RATINGS_SQL}),
+toks AS ({GENRE_TOKENS_SQL}),
+mg AS (SELECT DISTINCT movie_id, unnest(tokens) AS genre FROM toks),
+s AS (SELECT movie_id, count(*)::BIGINT AS ratings, avg(rating) AS average FROM kept
+      WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(*) >= 5),
+r AS (SELECT mg.genre, s.movie_id, c.title, s.ratings, s.average,
+             row_number() OVER (PARTITION BY mg.genre ORDER BY s.average DESC, s.ratings DESC, s.movie_id)::INTEGER AS rank
+      FROM s JOIN mg USING (movie_id) JOIN movie_catalog c USING (movie_id))
+SELECT genre, rank, movie_id, title, ratings, average FROM r WHERE rank <= 10
+"""
+
+
+def top_rated_movies_by_genre(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 5) -> DataFrame:
+    """Per genre token, the 10 best-rated movies among those with at least 5 kept ratings."""
+    return ops.top_movies_by_genre(_keyed(spark, data_dir), _catalog(spark, data_dir), k, min_ratings)
+
+
+RATING_DISTRIBUTION_SQL = f"""
+WITH kept AS ({KEYED_RATINGS_SQL})
+SELECT movie_id, rating, count(*)::BIGINT AS ratings FROM kept WHERE rating IS NOT NULL GROUP BY movie_id, rating
+"""
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, how many kept ratings carry each rating value (a half-star histogram)."""
+    return ops.rating_distribution(_keyed(spark, data_dir))
+
+
+GENRE_TREND_BY_YEAR_SQL = f"""
+WITH kept AS ({KEYED_RATINGS_SQL}),
+toks AS ({GENRE_TOKENS_SQL}),
+mg AS (SELECT DISTINCT movie_id, unnest(tokens) AS genre FROM toks)
+SELECT genre, CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year, count(*)::BIGINT AS ratings, avg(rating) AS average
+FROM kept JOIN mg USING (movie_id) WHERE rating IS NOT NULL GROUP BY genre, year
+"""
+
+
+def genre_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean per genre token and UTC year of rating, over the keyed ratings."""
+    return ops.genre_trend_by_year(_keyed(spark, data_dir), _catalog(spark, data_dir))
