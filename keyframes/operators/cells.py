@@ -19,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyframes.functions.strings import contains_text
 from keyframes.session import checkpoint_dir
 
 COLUMN = ["row_key", "family", "qualifier"]
@@ -272,6 +273,25 @@ def select_column(latest: DataFrame, family: str, qualifier: str) -> DataFrame:
     return latest.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select("row_key", "value")
 
 
+def copy_matching_rows(
+    cells: DataFrame,
+    family: str,
+    qualifier: str,
+    needle: str,
+    ignore_case: bool = False,
+    write_time: int = DEFAULT_WRITE_TIME,
+) -> DataFrame:
+    """Every cell of the rows whose newest ``family:qualifier`` value contains ``needle``.
+
+    The copy keeps all cells of a matching row with their own timestamps (not
+    only the matched column), as a scan-and-copy job over a cell table does. A
+    row without that column never matches.
+    """
+    wanted = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    matching = latest_cells(wanted, write_time).where(contains_text("value", needle, ignore_case)).select("row_key")
+    return with_write_time(cells, write_time).join(matching.distinct(), "row_key", "left_semi")
+
+
 def count_rows(cells: DataFrame) -> DataFrame:
     """Number of rows (distinct row keys), not cells or versions."""
     return cells.agg(F.count_distinct("row_key").alias("row_count"))

@@ -163,3 +163,22 @@ def test_ordered_deletes_match_sequential_model(spark, versions, reqs):
     cells = spark.createDataFrame(puts, CELL_SCHEMA)
     got = ops.apply_deletes_in_order(ops.put_versions(cells), spark.createDataFrame(requests, REQUEST_SCHEMA))
     assert {(r.row_key, r.family, r.qualifier, r.ts) for r in got.collect()} == apply_sequentially(versions, requests)
+
+
+def test_copy_matching_rows_keeps_every_cell_and_timestamp(spark):
+    rows = [
+        ("1", "movies", "title", 5, "Heat", 1),
+        ("1", "movies", "genres", 5, "Action|Comedy", 2),
+        ("1", "movies", "genres", 3, "Drama", 3),
+        ("2", "movies", "title", 5, "Dune", 4),
+        ("2", "movies", "genres", 9, "comedy", 5),
+        ("2", "movies", "genres", 4, "Comedy", 6),
+        ("3", "movies", "title", 5, "Solo", 7),
+    ]
+    cells = spark.createDataFrame(rows, CELL_SCHEMA)
+    copied = ops.copy_matching_rows(cells, "movies", "genres", "Comedy").collect()
+    assert sorted((r.row_key, r.qualifier, r.ts) for r in copied) == [
+        ("1", "genres", 3), ("1", "genres", 5), ("1", "title", 5)
+    ]
+    either_case = ops.copy_matching_rows(cells, "movies", "genres", "Comedy", ignore_case=True)
+    assert sorted({r.row_key for r in either_case.collect()}) == ["1", "2"]
