@@ -206,38 +206,50 @@ def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFram
     """Apply a log of mixed delete requests one at a time in ascending seq.
 
     Every kind except 'latest' removes a fixed set of versions whenever it
-    runs, so at the end a version is gone if any such request matches it.
-    'latest' depends on the state: it removes the newest version still there.
-    Requests on one column are taken in rounds: round j gives every column its
-    j-th 'latest' request, which picks the newest version neither removed by an
-    earlier request nor taken in an earlier round. Rounds are set-based Spark
-    jobs; their number is the largest count of 'latest' requests on one column.
+    runs, so at the end a version is gone if any such request matches it
+    (one anti join). 'latest' depends on the state: it removes the newest
+    version still there. A burst of q 'latest' requests on one column with no
+    removal of that column's versions in between sees one unchanged set of
+    live versions, so together the burst takes its q newest untaken ones.
+    Bursts are settled in rounds, round j taking every column's j-th burst;
+    each round is one set-based job, and the number of rounds is the largest
+    count of separate bursts on one column.
     """
     spark = versions.sparkSession
     requests = _requests(requests)
     predicate = requests.where(F.col("kind") != "latest")
-    latest = requests.where(F.col("kind") == "latest")
+    latest = requests.where(F.col("kind") == "latest").select(*COLUMN, "seq")
     kept = versions.alias("v").join(predicate.alias("r"), _predicate_match(), "left_anti")
 
-    turn = Window.partitionBy(*COLUMN).orderBy("seq")
-    rounds = latest.select(*COLUMN, "seq").withColumn("round", F.row_number().over(turn))
-    total = rounds.agg(F.max("round")).first()[0]
+    touched = versions.join(latest.select(*COLUMN).distinct(), COLUMN, "left_semi")
+    checkpoint_dir(spark)
+    candidates = _kill_seq(touched, predicate).checkpoint()
+    # Removals of a column's versions split its 'latest' requests into bursts.
+    events = candidates.where(F.col("kill_seq").isNotNull()).select(*COLUMN, F.col("kill_seq").alias("seq")).distinct()
+    timeline = events.withColumn("__event", F.lit(1)).unionByName(latest.withColumn("__event", F.lit(0)))
+    before = Window.partitionBy(*COLUMN).orderBy("seq", F.desc("__event")).rowsBetween(Window.unboundedPreceding, 0)
+    timeline = timeline.withColumn("__burst", F.sum("__event").over(before))
+    bursts = (
+        timeline.where(F.col("__event") == 0)
+        .groupBy(*COLUMN, "__burst")
+        .agg(F.min("seq").alias("ask_seq"), F.count("*").alias("asks"))
+        .withColumn("round", F.dense_rank().over(Window.partitionBy(*COLUMN).orderBy("__burst")))
+        .checkpoint()
+    )
+    total = bursts.agg(F.max("round")).first()[0]
     if not total:
         return kept
 
-    checkpoint_dir(spark)
-    touched = versions.join(rounds.select(*COLUMN).distinct(), COLUMN, "left_semi")
-    candidates = _kill_seq(touched, predicate).checkpoint()
-    rounds = rounds.checkpoint()
     taken = None
+    newest_first = Window.partitionBy(*COLUMN).orderBy(F.desc("ts"))
     for j in range(1, total + 1):
-        ask = rounds.where(F.col("round") == j).select(*COLUMN, F.col("seq").alias("ask_seq"))
+        ask = bursts.where(F.col("round") == j).select(*COLUMN, "ask_seq", "asks")
         alive = candidates if taken is None else candidates.join(taken, VERSION_KEY, "left_anti")
+        live = alive.join(ask, COLUMN).where(F.col("kill_seq").isNull() | (F.col("kill_seq") > F.col("ask_seq")))
         pick = (
-            alive.join(ask, COLUMN)
-            .where(F.col("kill_seq").isNull() | (F.col("kill_seq") > F.col("ask_seq")))
-            .groupBy(*COLUMN)
-            .agg(F.max("ts").alias("ts"))
+            live.withColumn("__n", F.row_number().over(newest_first))
+            .where(F.col("__n") <= F.col("asks"))
+            .select(*VERSION_KEY)
         )
         taken = pick if taken is None else taken.unionByName(pick)
         taken = taken.checkpoint()
