@@ -27,6 +27,7 @@ def test_genre_tokens_follow_the_splitting_rule(spark):
 
 
 def test_movie_lines(spark):
+    # Made-up movie lines for the test, several of them deliberately malformed.
     lines = ['1::"Dune" Walk: Two::Drama', "2::::Comedy", "3::Tide::Action::x", "4::Short", "5::Bare::", "x::Bad::Drama", "1::Later::Drama\r"]
     loaded = load_lines(lines_df(spark, "movies.dat", lines), MOVIES, strict=False)
     table = {r.movie_id: (r.title, r.genres) for r in loaded.table.collect()}
@@ -36,12 +37,14 @@ def test_movie_lines(spark):
 
 
 def test_strict_load_fails_without_writing(spark):
+    # Made-up lines for the test; the second is deliberately malformed.
     with pytest.raises(MalformedLinesError):
         load_lines(lines_df(spark, "movies.dat", ["1::A::Drama", "4::Short"]), MOVIES)
     assert load_lines(lines_df(spark, "movies.dat", ["1::A::Drama"]), MOVIES).table.count() == 1
 
 
 def test_rating_lines_and_keys(spark):
+    # Made-up rating lines for the test, including a bad rating and an overflowing timestamp.
     lines = ["1::7::4::500", "2::8::2.5::500", "3::9::x::1", "+4::10::.5::2", "5::11::3.0::99999999999999999999"]
     df = lines_df(spark, "ratings.dat", lines)
     default = load_lines(df, RATINGS, strict=False).table
@@ -74,6 +77,7 @@ def test_users_header_option(spark):
 
 
 def test_bulk_lines_need_exact_counts(spark):
+    # Made-up tab-separated lines for the test, with wrong field counts and bad values.
     lines = ["1\t2\t3\t4", "1\t2\t3", "1\t2\t3\t4\t5", "5\t\t3\t4", "6\t7\t\t9", 'x"\t1\t1\t1']
     parsed = {r.line_no: r.reason for r in parse_lines(lines_df(spark, "u.data", lines), BULK_RATINGS).collect()}
     assert parsed == {1: "ok", 2: "wrong_field_count", 3: "wrong_field_count", 4: "bad_value", 5: "ok", 6: "bad_value"}
@@ -82,6 +86,7 @@ def test_bulk_lines_need_exact_counts(spark):
 
 
 def test_bulk_items_and_users_keep_text(spark):
+    # Made-up listing and demographics lines for the test.
     item = "7|Été (2013)|06-Mar-2013||http://x/?a=1|" + "|".join(["0"] * 18 + ["1"])
     table = load_lines(lines_df(spark, "u.item", [item]), BULK_ITEMS, strict=False).table.collect()[0]
     assert (table.movie_id, table.movie_title, table.video_release_date, table.western, table.unknown) == (7, "Été (2013)", None, 1, 0)
