@@ -245,16 +245,14 @@ SELECT count(*)::BIGINT AS drama_movies FROM movie_catalog WHERE contains(upper(
 
 
 def count_drama_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies whose genres contain 'drama', ignoring case; also reported as a job metric."""
+    """Movies whose genres contain 'drama', ignoring case, counted as a job metric in one scan."""
     from pyspark.sql import Observation
 
-    catalog = _catalog(spark, data_dir)
     counter = Observation("drama_movies")
-    matched = ops.filter_contains(catalog, "genres", "drama", ignore_case=True).observe(
-        counter, F.count(F.lit(1)).alias("drama_movies")
-    )
-    matched.write.format("noop").mode("overwrite").save()
-    return ops.count_matching(catalog, "genres", "drama", ignore_case=True, name="drama_movies")
+    matched = ops.filter_contains(_catalog(spark, data_dir), "genres", "drama", ignore_case=True)
+    matched.observe(counter, F.count(F.lit(1)).alias("drama_movies")).write.format("noop").mode("overwrite").save()
+    value = counter.get["drama_movies"]
+    return spark.range(1).select(F.lit(value).cast("bigint").alias("drama_movies"))
 
 
 COPY_COMEDY_MOVIES_SQL = """
@@ -418,9 +416,6 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings for movies users tagged but never rated, from an ALS model of all ratings."""
     from keyframes.operators.recommend import fit_ratings_model, predict_pairs, unseen_pairs
 
-    from keyframes.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     ratings = ops.current_ratings(read_table(spark, data_dir, "movie_ratings"))
     model = fit_ratings_model(ratings)
     asked = unseen_pairs(read_table(spark, data_dir, "movie_tags"), ratings)
