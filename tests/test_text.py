@@ -92,3 +92,29 @@ def test_bulk_items_and_users_keep_text(spark):
     assert (table.movie_id, table.movie_title, table.video_release_date, table.western, table.unknown) == (7, "Été (2013)", None, 1, 0)
     users = load_lines(lines_df(spark, "u.user", ["3|40|M|writer|01234", "4||F||T8H1N"]), BULK_USERS, strict=False).table
     assert sorted(tuple(r) for r in users.collect()) == [(3, 40, "M", "writer", "01234"), (4, None, "F", None, "T8H1N")]
+
+
+def test_real_text_file_keeps_file_order_across_splits(spark, tmp_path):
+    from keyframes.sources.text import read_text_lines
+
+    # Made-up ratings file for the test: the same key is rewritten many times, so
+    # the last line in the file must win even when the file is read in many splits.
+    path = tmp_path / "ratings.dat"
+    with open(path, "w", encoding="utf-8") as handle:
+        for i in range(20000):
+            handle.write(f"{i % 7}::{i % 5}::{(i % 10) / 2 + 0.5}::{i % 3}\n")
+        handle.write("bad line\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        lines = read_text_lines(spark, str(path), "ratings.dat")
+        assert lines.rdd.getNumPartitions() > 4
+        loaded = load_lines(lines, RATINGS, strict=False)
+        got = {(r.user_id, r.movie_id, r.ts): r.rating for r in loaded.table.collect()}
+        assert [r.line for r in loaded.quarantine.collect()] == ["bad line"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {}
+    for i in range(20000):
+        want[(i % 7, i % 5, i % 3)] = (i % 10) / 2 + 0.5
+    assert got == want
