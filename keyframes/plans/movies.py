@@ -133,6 +133,14 @@ def listing_genres_from_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flags_to_genres(read_table(spark, data_dir, "movie_listing"))
 
 
+TAG_COUNTS_BY_MOVIE_SQL = """
+WITH lines AS (SELECT DISTINCT line_no, movie_id, user_id, tag FROM movie_tags WHERE tag IS NOT NULL),
+n AS (SELECT movie_id, user_id, lower(trim(nfc_normalize(tag))) AS tag FROM lines)
+SELECT movie_id, tag, count(*)::BIGINT AS uses, count(DISTINCT user_id)::BIGINT AS users
+FROM n WHERE tag <> '' GROUP BY movie_id, tag
+"""
+
+
 def tag_counts_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses and distinct users of each normalised tag (NFC, trimmed, lower case) per movie."""
     return ops.tag_counts(read_table(spark, data_dir, "movie_tags"))
@@ -184,6 +192,13 @@ def ratings_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ratings_per_month(read_table(spark, data_dir, "movie_ratings"))
 
 
+DUPLICATE_ACCOUNT_EMAILS_SQL = """
+SELECT lower(trim(email)) AS email_norm, count(DISTINCT email)::BIGINT AS spellings,
+       count(DISTINCT line_no)::BIGINT AS lines
+FROM member_accounts GROUP BY 1 HAVING count(DISTINCT email) >= 2
+"""
+
+
 def duplicate_account_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails that differ only by case or surrounding white space."""
     return ops.duplicate_spellings(read_table(spark, data_dir, "member_accounts"), "email")
