@@ -156,6 +156,13 @@ def drop_repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_lines(read_table(spark, data_dir, "movie_ratings"))
 
 
+# Per-movie count and mean over distinct rating lines (what the running-average stream ends with).
+LINE_AVERAGES_SQL = """
+WITH lines AS (SELECT DISTINCT line_no, movie_id, rating FROM movie_ratings)
+SELECT movie_id, count(rating)::BIGINT AS ratings, avg(rating) AS average FROM lines
+WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
 CURRENT_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, ts FROM movie_ratings
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY line_no DESC) = 1
