@@ -242,13 +242,16 @@ def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFram
 
     taken = None
     newest_first = Window.partitionBy(*COLUMN).orderBy(F.desc("ts"))
+    largest = {row["round"]: row["asks"] for row in bursts.groupBy("round").agg(F.max("asks").alias("asks")).collect()}
     for j in range(1, total + 1):
         ask = bursts.where(F.col("round") == j).select(*COLUMN, "ask_seq", "asks")
         alive = candidates if taken is None else candidates.join(taken, VERSION_KEY, "left_anti")
         live = alive.join(ask, COLUMN).where(F.col("kill_seq").isNull() | (F.col("kill_seq") > F.col("ask_seq")))
+        # The literal bound (this round's largest burst) lets each task keep only
+        # that many newest versions per column before the shuffle.
         pick = (
             live.withColumn("__n", F.row_number().over(newest_first))
-            .where(F.col("__n") <= F.col("asks"))
+            .where((F.col("__n") <= F.lit(largest[j])) & (F.col("__n") <= F.col("asks")))
             .select(*VERSION_KEY)
         )
         taken = pick if taken is None else taken.unionByName(pick)
