@@ -120,3 +120,17 @@ def test_delete_where_keeps_null_predicates(spark):
     table = spark.createDataFrame([(1, "legacy value"), (2, None), (3, "other")], "count bigint, comment string")
     kept = delete_where(table, F.col("comment") == "legacy value")
     assert sorted(r["count"] for r in kept.collect()) == [2, 3]
+
+
+def test_accounts_save_lookup_and_delete(spark, small_dir):
+    from keyframes.plans import accounts
+
+    table = accounts.upsert_accounts(spark, small_dir)
+    some = [r.email for r in table.orderBy("email").limit(3).collect()]
+    asked = spark.createDataFrame([(e,) for e in some] + [("nobody@nowhere.invalid",)], "email string")
+    found = accounts.find_accounts(table, asked)
+    assert sorted(r.email for r in found.collect()) == sorted(some)
+    assert found.columns == ["email", "forename", "surname", "password"]
+    left = accounts.delete_accounts(table, asked)
+    assert left.count() == table.count() - len(some)
+    assert left.join(asked, "email", "left_semi").count() == 0
