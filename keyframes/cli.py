@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files keyframes.zip -m keyframes.cli movies.movie_rating_stats /data/movielens \
+    spark-submit --py-files keyframes.zip keyframes/cli.py movies.movie_rating_stats /data/movielens \
         --output /data/out/movie_rating_stats
 
 The job is named ``<module>.<function>`` with the module taken from
@@ -35,14 +35,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function>, e.g. movies.movie_rating_stats")
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
-    parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--output", help="write the result here as Parquet (the folder must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session_for_submit()
     result = job(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

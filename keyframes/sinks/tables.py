@@ -4,7 +4,8 @@ Each write goes to a fresh folder below the warehouse, as a staging table;
 only when that write has finished does the catalog swap the staging table in
 under the target name. A reader therefore sees the old table or the new one,
 never a half-written one, and a rerun after a stop simply writes again.
-Earlier versions' folders are left for the operator's retention policy.
+Nothing is deleted: earlier versions' folders are left for the operator's
+retention policy. Text exports likewise go to a new folder per run.
 """
 
 from __future__ import annotations
@@ -56,20 +57,25 @@ def save_table(
     return spark.table(target)
 
 
-def export_folder(spark: SparkSession, name: str) -> str:
-    """The folder an export job writes to, below the warehouse."""
-    return f"{warehouse_dir(spark)}/exports/{name}"
+def export_folder(spark: SparkSession, name: str, version: str | None = None) -> str:
+    """A new folder for one run of an export job, below the warehouse.
+
+    Each run writes its own folder (``exports/<name>/v-<run>``); the newest one
+    is the current export, and earlier runs' files are left for retention.
+    """
+    return f"{warehouse_dir(spark)}/exports/{name}/v-{version or run_id()}"
 
 
 def export_lines(df: DataFrame, path: str, files: int = 1, order_by: Sequence[str] | None = None) -> None:
-    """Replace ``path`` with text files of the one string column of ``df``.
+    """Write the one string column of ``df`` as text files to the new folder ``path``.
 
     With ``order_by`` the lines are range-partitioned and sorted, so the files
     read in name order give the lines in key order; ``files`` = 1 gives one file.
+    The folder must not exist yet: an export never deletes earlier output.
     """
     if order_by:
         df = df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
     else:
         df = df.repartition(files)
     line = [c for c in df.columns if c not in (order_by or [])]
-    df.select(F.col(line[0])).write.mode("overwrite").text(path)
+    df.select(F.col(line[0])).write.mode("errorifexists").text(path)

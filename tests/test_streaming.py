@@ -13,7 +13,7 @@ from keyframes.plans.loads import load_lines
 from keyframes.sources.tables import read_table
 from keyframes.sources.text import RATINGS
 from keyframes.streaming import jobs
-from keyframes.streaming.upsert_log import UpsertLog
+from keyframes.streaming.upsert_log import UpsertLog, write_batch
 
 from .conftest import canonical
 
@@ -21,7 +21,7 @@ from .conftest import canonical
 def split_into_files(df, folder, order_col, parts):
     """Write ``df`` as ``parts`` Parquet files in ``order_col`` order (the stream's arrival order)."""
     ranged = df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col)
-    ranged.write.mode("overwrite").parquet(folder)
+    ranged.write.parquet(folder)
     return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
 
 
@@ -55,7 +55,12 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     log.write(spark.createDataFrame([(1, 5.0, 3)], "k int, v double, line_no bigint"), 1)
     got = sorted(map(tuple, log.current(spark, "k int, v double, line_no bigint").collect()))
     assert got == [(1, 5.0), (2, 2.0)]
-    assert spark.read.parquet(str(tmp_path / "log")).count() == 3
+    sums = str(tmp_path / "sums")
+    first = spark.createDataFrame([(7, 2, 7.0)], "movie_id bigint, ratings bigint, total double")
+    write_batch(first, sums, 0)
+    write_batch(first, sums, 0)
+    write_batch(spark.createDataFrame([(7, 1, 5.0)], "movie_id bigint, ratings bigint, total double"), sums, 1)
+    assert [tuple(r) for r in jobs.read_rating_averages(spark, sums).collect()] == [(7, 3, 4.0)]
 
 
 def test_average_ratings_ignore_redelivered_lines(spark, small_dir, tmp_path):
