@@ -152,33 +152,65 @@ def compact_history(
     return ranged.sortWithinPartitions(*COLUMN, F.col("ts").desc())
 
 
-def _predicate_match(v: str = "v", r: str = "r"):
-    """Join condition: request ``r`` removes version ``v`` (every kind but 'latest')."""
-
-    def vc(c):
-        return F.col(f"{v}.{c}")
-
-    def rc(c):
-        return F.col(f"{r}.{c}")
-
-    kind = rc("kind")
-    same_family = rc("family") == vc("family")
-    same_column = same_family & (rc("qualifier") == vc("qualifier"))
-    return (rc("row_key") == vc("row_key")) & (
-        (kind == "row")
-        | (same_family & (kind == "family"))
-        | (same_family & (kind == "family_upto") & (vc("ts") <= rc("ts")))
-        | (same_family & (kind == "family_version") & (vc("ts") == rc("ts")))
-        | (same_column & (kind == "column"))
-        | (same_column & (kind == "version") & (vc("ts") == rc("ts")))
-        | (same_column & (kind == "column_upto") & (vc("ts") <= rc("ts")))
-    )
+# The columns of a version that each kind of delete request names, and how the
+# request's ts bounds the version's ts: "all" removes every version under the
+# key, "upto" those with ts at or below the request's, "exact" the one at it.
+DELETE_SCOPE = {
+    "row": (("row_key",), "all"),
+    "family": (("row_key", "family"), "all"),
+    "family_upto": (("row_key", "family"), "upto"),
+    "family_version": (("row_key", "family"), "exact"),
+    "column": (tuple(COLUMN), "all"),
+    "column_upto": (tuple(COLUMN), "upto"),
+    "version": (tuple(COLUMN), "exact"),
+}
 
 
 def _requests(requests: DataFrame) -> DataFrame:
     return requests.select("seq", "row_key", "family", "qualifier", "ts", "kind")
 
 
+def _of_kinds(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    return requests.where(F.col("kind").isin(list(kinds)))
+
+
+def _remove_matched(versions: DataFrame, predicate: DataFrame, kinds: Sequence[str] = DELETE_KINDS) -> DataFrame:
+    """Versions that no request of a predicate kind (every kind but 'latest') removes.
+
+    Each scope is one anti join on its full key against requests reduced to
+    one row per key (whole-key flag and largest 'upto' bound) or per exact
+    version, so a hot row meets each of its keys once rather than every
+    request on it. Small request sides are broadcast by adaptive execution.
+    """
+    kept = versions
+    if "row" in kinds:
+        kept = kept.join(_of_kinds(predicate, ["row"]).select("row_key").distinct(), "row_key", "left_anti")
+    for keys, whole, upto in ((["row_key", "family"], "family", "family_upto"), (COLUMN, "column", "column_upto")):
+        if whole not in kinds and upto not in kinds:
+            continue
+        bounds = (
+            _of_kinds(predicate, [whole, upto])
+            .groupBy(*keys)
+            .agg(
+                F.max(F.col("kind") == whole).alias("__whole"),
+                F.max(F.when(F.col("kind") == upto, F.col("ts"))).alias("__upto"),
+            )
+            .alias("r")
+        )
+        match = [F.col(f"v.{k}") == F.col(f"r.{k}") for k in keys]
+        condition = match[0]
+        for part in match[1:]:
+            condition = condition & part
+        condition = condition & (F.col("r.__whole") | (F.col("v.ts") <= F.col("r.__upto")))
+        kept = kept.alias("v").join(bounds, condition, "left_anti")
+    for keys, kind in ((["row_key", "family", "ts"], "family_version"), (VERSION_KEY, "version")):
+        if kind not in kinds:
+            continue
+        exact = _of_kinds(predicate, [kind]).where(F.col("ts").isNotNull()).select(*keys).distinct()
+        kept = kept.join(exact, keys, "left_anti")
+    return kept
+
+
 def delete_versions(versions: DataFrame, requests: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
     """Apply delete requests all at once to the versions as given.
 
@@ -188,18 +220,40 @@ def delete_versions(versions: DataFrame, requests: DataFrame, kinds: Sequence[st
     """
     requests = _requests(requests)
     if kinds is not None:
-        requests = requests.where(F.col("kind").isin(list(kinds)))
-    predicate = requests.where(F.col("kind") != "latest")
-    kept = versions.alias("v").join(predicate.alias("r"), _predicate_match(), "left_anti")
+        requests = _of_kinds(requests, kinds)
+    kept = _remove_matched(versions, requests.where(F.col("kind") != "latest"), DELETE_KINDS if kinds is None else kinds)
     named = requests.where(F.col("kind") == "latest").select(*COLUMN).distinct()
     newest = latest_cells(versions.join(named, COLUMN, "left_semi")).select(*VERSION_KEY)
     return kept.join(newest, VERSION_KEY, "left_anti")
 
 
 def _kill_seq(versions: DataFrame, predicate: DataFrame) -> DataFrame:
-    """For each version, the first request (by seq) that removes it; NULL if none."""
-    hits = versions.alias("v").join(predicate.alias("r"), _predicate_match(), "left")
-    return hits.groupBy(*(F.col(f"v.{c}").alias(c) for c in VERSION_KEY)).agg(F.min("r.seq").alias("kill_seq"))
+    """For each version, the first request (by seq) that removes it; NULL if none.
+
+    Per scope, requests are reduced to the smallest seq per key (or per key
+    and ts), and each version meets them on the full key; only the 'upto'
+    kinds compare timestamps, against the distinct bounds of their own key.
+    """
+    hits = [versions.select(*VERSION_KEY, F.lit(None).cast("bigint").alias("kill_seq"))]
+    for kind, (keys, bound) in DELETE_SCOPE.items():
+        asked = _of_kinds(predicate, [kind])
+        if bound == "all":
+            first = asked.groupBy(*keys).agg(F.min("seq").alias("kill_seq"))
+            hits.append(versions.join(first, list(keys)).select(*VERSION_KEY, "kill_seq"))
+        elif bound == "exact":
+            first = asked.groupBy(*keys, "ts").agg(F.min("seq").alias("kill_seq"))
+            hits.append(versions.join(first, [*keys, "ts"]).select(*VERSION_KEY, "kill_seq"))
+        else:
+            first = asked.groupBy(*keys, "ts").agg(F.min("seq").alias("kill_seq")).alias("r")
+            condition = F.col("v.ts") <= F.col("r.ts")
+            for k in keys:
+                condition = condition & (F.col(f"v.{k}") == F.col(f"r.{k}"))
+            matched = versions.alias("v").join(first, condition)
+            hits.append(matched.select(*(F.col(f"v.{c}").alias(c) for c in VERSION_KEY), "r.kill_seq"))
+    union = hits[0]
+    for part in hits[1:]:
+        union = union.unionByName(part)
+    return union.groupBy(*VERSION_KEY).agg(F.min("kill_seq").alias("kill_seq"))
 
 
 def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -219,7 +273,7 @@ def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFram
     requests = _requests(requests)
     predicate = requests.where(F.col("kind") != "latest")
     latest = requests.where(F.col("kind") == "latest").select(*COLUMN, "seq")
-    kept = versions.alias("v").join(predicate.alias("r"), _predicate_match(), "left_anti")
+    kept = _remove_matched(versions, predicate)
 
     touched = versions.join(latest.select(*COLUMN).distinct(), COLUMN, "left_semi")
     checkpoint_dir(spark)
