@@ -21,8 +21,15 @@ DEFAULT_DATABASE = "movielens"
 
 # Settings for a session that runs these jobs: adaptive execution re-plans joins
 # and partition counts from runtime sizes, splits skewed join partitions and turns
-# a join into a broadcast only when the measured side is small.
+# a join into a broadcast only when the measured side is small. Stream state (the
+# line numbers seen by deduplication, open daily windows) lives in RocksDB on the
+# executors' local disks rather than on the JVM heap, and is checkpointed with
+# each batch, so it can grow past executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
