@@ -90,18 +90,25 @@ def contains_text(c, needle: str, ignore_case: bool = False) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def _normalise_series(values: pd.Series) -> pd.Series:
-    return values.str.normalize("NFC").str.strip().str.lower()
+def _series_function(unicode_form: bool):
+    """The pandas function behind ``normalise_text``.
 
+    Defined locally so that it is shipped to the Python workers by value: the
+    workers run it without this package being installed on them.
+    """
+
+    def normalise(values: pd.Series) -> pd.Series:
+        if unicode_form:
+            values = values.str.normalize("NFC")
+        return values.str.strip().str.lower()
 
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.str.strip().str.lower()
+    return normalise
 
 
 # Marked non-deterministic only so the optimizer neither copies the call into a
 # pushed-down filter nor evaluates it twice; the functions themselves are pure.
-_normalise = F.pandas_udf(_normalise_series, T.StringType()).asNondeterministic()
-_fold = F.pandas_udf(_fold_series, T.StringType()).asNondeterministic()
+_normalise = F.pandas_udf(_series_function(True), T.StringType()).asNondeterministic()
+_fold = F.pandas_udf(_series_function(False), T.StringType()).asNondeterministic()
 
 
 def normalise_text(c, unicode_form: bool = True) -> Column:
