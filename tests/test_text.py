@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 
+from keyframes.functions import strings
 from keyframes.functions.strings import genre_tokens, split_fields
 from keyframes.plans.loads import MalformedLinesError, load_lines
 from keyframes.sources.text import BULK_ITEMS, BULK_RATINGS, BULK_USERS, MOVIES, RATINGS, TAGS, USERS, parse_lines
@@ -118,3 +124,16 @@ def test_real_text_file_keeps_file_order_across_splits(spark, tmp_path):
     for i in range(20000):
         want[(i % 7, i % 5, i % 3)] = (i % 10) / 2 + 0.5
     assert got == want
+
+
+def test_normaliser_runs_where_the_package_is_not_installed(tmp_path):
+    # Python workers unpickle the function in a fresh interpreter; it must not need this package.
+    payload = cloudpickle.dumps(strings._series_function(True))
+    code = (
+        "import pickle, sys, pandas as pd; f = pickle.loads(sys.stdin.buffer.read()); "
+        "print(f(pd.Series([' \u0041\u030a B ', None])).tolist())"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=payload, capture_output=True, cwd=tmp_path, env=env, timeout=120)
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.decode().strip() == "['\u00e5 b', None]"
