@@ -165,6 +165,33 @@ def test_ordered_deletes_match_sequential_model(spark, versions, reqs):
     assert {(r.row_key, r.family, r.qualifier, r.ts) for r in got.collect()} == apply_sequentially(versions, requests)
 
 
+PREDICATE_KINDS = KINDS[3:]
+junk_request = st.tuples(
+    st.sampled_from(["r1", "r2", "r9"]),
+    st.sampled_from(["f1", "f2"]),
+    st.sampled_from(["q1", "q2"]),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=7)),
+    st.sampled_from(PREDICATE_KINDS),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.sets(version, max_size=20), st.lists(junk_request, max_size=12))
+def test_deletes_at_once_match_model_and_ignore_unused_fields(spark, versions, reqs):
+    # Unused fields keep their made-up values here, and bounded kinds may lack a ts: both must be ignored
+    # (a request without its bound removes nothing).
+    puts = [(*v, f"value{i}", i) for i, v in enumerate(sorted(versions))]
+    requests = [(1000 + i, r, f, q, t, k) for i, (r, f, q, t, k) in enumerate(reqs)]
+    model = [
+        (seq, r, None if k == "row" else f, q if k in ("version", "column", "column_upto") else None, t, k)
+        for seq, r, f, q, t, k in requests
+        if t is not None or k in ("row", "family", "column")
+    ]
+    cells = spark.createDataFrame(puts, CELL_SCHEMA)
+    got = ops.delete_versions(ops.put_versions(cells), spark.createDataFrame(requests, REQUEST_SCHEMA))
+    assert {(r.row_key, r.family, r.qualifier, r.ts) for r in got.collect()} == apply_sequentially(versions, model)
+
+
 def test_copy_matching_rows_keeps_every_cell_and_timestamp(spark):
     rows = [
         ("1", "movies", "title", 5, "Heat", 1),
