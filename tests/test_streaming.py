@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyframes.operators.cells import latest_cells
@@ -40,9 +41,16 @@ def run_in_two_sessions(spark, df, order_col, tmp_path, maintain):
     return result
 
 
-def test_current_ratings_survive_a_restart(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_current_ratings_survive_a_restart(spark, small_dir, tmp_path, compact_every):
     ratings = read_table(spark, small_dir, "movie_ratings")
-    log = run_in_two_sessions(spark, ratings, "line_no", tmp_path, jobs.maintain_current_ratings)
+
+    def maintain(stream, output, checkpoint):
+        return jobs.maintain_current_ratings(stream, output, checkpoint, compact_every=compact_every)
+
+    log = run_in_two_sessions(spark, ratings, "line_no", tmp_path, maintain)
+    if compact_every:
+        assert log._newest_snapshot(spark)[0] == 3
     got = log.current(spark, jobs.RATINGS_SCHEMA).select("user_id", "movie_id", "rating", "ts")
     assert canonical(got.collect()) == canonical(current_ratings(ratings).collect())
 
@@ -109,3 +117,29 @@ def test_daily_counts_drop_rows_behind_the_watermark(spark, tmp_path):
         jobs.maintain_daily_counts(stream, output, checkpoint, lateness="10 days")
     got = {r.day: r.ratings for r in jobs.read_daily_counts(spark, output).collect()}
     assert got == {"1970-04-11": 3, "1970-04-12": 2}
+
+
+def test_compacted_log_reads_like_the_whole_log(spark, tmp_path):
+    schema = "k bigint, v string, o bigint"
+    batches = [
+        [(1, "a", 1), (2, "b", 2)],
+        [(1, "a2", 3), (3, "c", 4)],
+        [(2, None, 5)],
+        [(1, "a2", 3), (3, "c", 4)],
+        [(3, "c2", 6), (4, "d", 7)],
+    ]
+    plain = UpsertLog(str(tmp_path / "plain"), ["k"], "o", ["v"])
+    compacted = UpsertLog(str(tmp_path / "compacted"), ["k"], "o", ["v"], compact_every=2)
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        plain.write(df, batch_id)
+        compacted.write(df, batch_id)
+    # Batches 0-1 and 0-3 were compacted; a read takes the newest snapshot and batch 4 only.
+    assert compacted._newest_snapshot(spark)[0] == 3
+    want = sorted(map(tuple, plain.current(spark, schema).collect()))
+    assert want == [(1, "a2"), (2, None), (3, "c2"), (4, "d")]
+    assert sorted(map(tuple, compacted.current(spark, schema).collect())) == want
+    # Compacting again up to an older batch changes nothing.
+    assert compacted.compact(spark, schema, upto=1) == 3
+    assert compacted.compact(spark, schema) == 4
+    assert sorted(map(tuple, compacted.current(spark, schema).collect())) == want
