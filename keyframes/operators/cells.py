@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyframes.functions.strings import contains_text
@@ -152,62 +152,56 @@ def compact_history(
     return ranged.sortWithinPartitions(*COLUMN, F.col("ts").desc())
 
 
-# The columns of a version that each kind of delete request names, and how the
-# request's ts bounds the version's ts: "all" removes every version under the
-# key, "upto" those with ts at or below the request's, "exact" the one at it.
-DELETE_SCOPE = {
-    "row": (("row_key",), "all"),
-    "family": (("row_key", "family"), "all"),
-    "family_upto": (("row_key", "family"), "upto"),
-    "family_version": (("row_key", "family"), "exact"),
-    "column": (tuple(COLUMN), "all"),
-    "column_upto": (tuple(COLUMN), "upto"),
-    "version": (tuple(COLUMN), "exact"),
-}
+# Delete kinds by the key they name: (key, kind removing every version under
+# it, kind removing versions with ts up to its own, kind removing the version
+# at exactly its ts). 'latest' depends on the state and is handled apart.
+DELETE_SCOPES = (
+    (("row_key",), "row", None, None),
+    (("row_key", "family"), "family", "family_upto", "family_version"),
+    (tuple(COLUMN), "column", "column_upto", "version"),
+)
 
 
 def _requests(requests: DataFrame) -> DataFrame:
     return requests.select("seq", "row_key", "family", "qualifier", "ts", "kind")
 
 
-def _of_kinds(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    return requests.where(F.col("kind").isin(list(kinds)))
+def _of_kinds(requests: DataFrame, kinds: Sequence[str | None]) -> DataFrame:
+    return requests.where(F.col("kind").isin([k for k in kinds if k]))
+
+
+def _on_keys(keys: Sequence[str], v: str = "v", r: str = "r") -> Column:
+    condition = F.lit(True)
+    for k in keys:
+        condition = condition & (F.col(f"{v}.{k}") == F.col(f"{r}.{k}"))
+    return condition
 
 
 def _remove_matched(versions: DataFrame, predicate: DataFrame, kinds: Sequence[str] = DELETE_KINDS) -> DataFrame:
     """Versions that no request of a predicate kind (every kind but 'latest') removes.
 
-    Each scope is one anti join on its full key against requests reduced to
-    one row per key (whole-key flag and largest 'upto' bound) or per exact
-    version, so a hot row meets each of its keys once rather than every
-    request on it. Small request sides are broadcast by adaptive execution.
+    Per scope, one anti join on its full key against requests reduced to one
+    row per key (whole-key flag and largest bound), and one on the key and ts
+    for exact versions, so a hot row meets each of its keys once rather than
+    every request on it. Small request sides are broadcast by adaptive execution.
     """
     kept = versions
-    if "row" in kinds:
-        kept = kept.join(_of_kinds(predicate, ["row"]).select("row_key").distinct(), "row_key", "left_anti")
-    for keys, whole, upto in ((["row_key", "family"], "family", "family_upto"), (COLUMN, "column", "column_upto")):
-        if whole not in kinds and upto not in kinds:
-            continue
-        bounds = (
-            _of_kinds(predicate, [whole, upto])
-            .groupBy(*keys)
-            .agg(
-                F.max(F.col("kind") == whole).alias("__whole"),
-                F.max(F.when(F.col("kind") == upto, F.col("ts"))).alias("__upto"),
+    for keys, whole, upto, exact in DELETE_SCOPES:
+        if whole in kinds or upto in kinds:
+            bounds = (
+                _of_kinds(predicate, [whole, upto])
+                .groupBy(*keys)
+                .agg(
+                    F.max(F.col("kind") == whole).alias("__whole"),
+                    F.max(F.when(F.col("kind") == upto, F.col("ts"))).alias("__upto"),
+                )
+                .alias("r")
             )
-            .alias("r")
-        )
-        match = [F.col(f"v.{k}") == F.col(f"r.{k}") for k in keys]
-        condition = match[0]
-        for part in match[1:]:
-            condition = condition & part
-        condition = condition & (F.col("r.__whole") | (F.col("v.ts") <= F.col("r.__upto")))
-        kept = kept.alias("v").join(bounds, condition, "left_anti")
-    for keys, kind in ((["row_key", "family", "ts"], "family_version"), (VERSION_KEY, "version")):
-        if kind not in kinds:
-            continue
-        exact = _of_kinds(predicate, [kind]).where(F.col("ts").isNotNull()).select(*keys).distinct()
-        kept = kept.join(exact, keys, "left_anti")
+            condition = _on_keys(keys) & (F.col("r.__whole") | (F.col("v.ts") <= F.col("r.__upto")))
+            kept = kept.alias("v").join(bounds, condition, "left_anti")
+        if exact in kinds:
+            at = _of_kinds(predicate, [exact]).where(F.col("ts").isNotNull()).select(*keys, "ts").distinct()
+            kept = kept.join(at, [*keys, "ts"], "left_anti")
     return kept
 
 
@@ -230,26 +224,27 @@ def delete_versions(versions: DataFrame, requests: DataFrame, kinds: Sequence[st
 def _kill_seq(versions: DataFrame, predicate: DataFrame) -> DataFrame:
     """For each version, the first request (by seq) that removes it; NULL if none.
 
-    Per scope, requests are reduced to the smallest seq per key (or per key
-    and ts), and each version meets them on the full key; only the 'upto'
-    kinds compare timestamps, against the distinct bounds of their own key.
+    Per scope, requests are reduced to the smallest seq per key and bound (a
+    whole-key kind has no upper bound), and each version meets them on the
+    full key, comparing its ts with the distinct bounds of that key only.
+    Exact kinds meet versions on the key and ts.
     """
     hits = [versions.select(*VERSION_KEY, F.lit(None).cast("bigint").alias("kill_seq"))]
-    for kind, (keys, bound) in DELETE_SCOPE.items():
-        asked = _of_kinds(predicate, [kind])
-        if bound == "all":
-            first = asked.groupBy(*keys).agg(F.min("seq").alias("kill_seq"))
-            hits.append(versions.join(first, list(keys)).select(*VERSION_KEY, "kill_seq"))
-        elif bound == "exact":
-            first = asked.groupBy(*keys, "ts").agg(F.min("seq").alias("kill_seq"))
-            hits.append(versions.join(first, [*keys, "ts"]).select(*VERSION_KEY, "kill_seq"))
-        else:
-            first = asked.groupBy(*keys, "ts").agg(F.min("seq").alias("kill_seq")).alias("r")
-            condition = F.col("v.ts") <= F.col("r.ts")
-            for k in keys:
-                condition = condition & (F.col(f"v.{k}") == F.col(f"r.{k}"))
-            matched = versions.alias("v").join(first, condition)
-            hits.append(matched.select(*(F.col(f"v.{c}").alias(c) for c in VERSION_KEY), "r.kill_seq"))
+    for keys, whole, upto, exact in DELETE_SCOPES:
+        bound = F.when(F.col("kind") != whole, F.col("ts"))
+        first = (
+            _of_kinds(predicate, [whole, upto])
+            .where((F.col("kind") == whole) | F.col("ts").isNotNull())
+            .groupBy(*keys, bound.alias("__bound"))
+            .agg(F.min("seq").alias("kill_seq"))
+            .alias("r")
+        )
+        condition = _on_keys(keys) & (F.col("r.__bound").isNull() | (F.col("v.ts") <= F.col("r.__bound")))
+        matched = versions.alias("v").join(first, condition)
+        hits.append(matched.select(*(F.col(f"v.{c}").alias(c) for c in VERSION_KEY), "r.kill_seq"))
+        if exact:
+            at = _of_kinds(predicate, [exact]).groupBy(*keys, "ts").agg(F.min("seq").alias("kill_seq"))
+            hits.append(versions.join(at, [*keys, "ts"]).select(*VERSION_KEY, "kill_seq"))
     union = hits[0]
     for part in hits[1:]:
         union = union.unionByName(part)
