@@ -8,8 +8,9 @@ Skew: one row key (or one column) may hold a large share of all versions.
 Latest values are plain aggregates, so each task combines its own rows first.
 Version ranks filtered by a literal limit plan as a group limit that trims
 each column before the shuffle. Delete requests meet the versions in one
-anti join per step, which adaptive execution splits when a key is hot or
-broadcasts when the measured request side is small.
+anti join per scope (row, family, column, exact version) on that scope's full
+key, against requests reduced to one row per key; adaptive execution splits
+a join partition when a key is hot or broadcasts a measured small request side.
 """
 
 from __future__ import annotations
@@ -193,7 +194,9 @@ def _remove_matched(versions: DataFrame, predicate: DataFrame, kinds: Sequence[s
                 .groupBy(*keys)
                 .agg(
                     F.max(F.col("kind") == whole).alias("__whole"),
-                    F.max(F.when(F.col("kind") == upto, F.col("ts"))).alias("__upto"),
+                    (F.max(F.when(F.col("kind") == upto, F.col("ts"))) if upto else F.lit(None).cast("bigint")).alias(
+                        "__upto"
+                    ),
                 )
                 .alias("r")
             )
