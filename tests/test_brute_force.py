@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from keyframes.operators.cells import DEFAULT_WRITE_TIME
 from keyframes.plans import cells, movies
+from keyframes.streaming.jobs import stream_daily_rating_counts
 
 from .conftest import duck
 from .test_cells import apply_sequentially
@@ -55,3 +56,14 @@ def test_median_rating_is_a_middle_value(spark, data_dir):
         assert v in values
         assert sum(x <= v for x in values) >= 0.49 * len(values)
         assert sum(x < v for x in values) <= 0.51 * len(values)
+
+
+def test_daily_stream_counts_whole_first_batch(spark, data_dir):
+    # The table arrives as one batch; the watermark only moves after it, so no row is late yet.
+    want = dict(
+        duck(data_dir).execute(
+            "SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m-%d'), count(*) FROM movie_ratings GROUP BY 1"
+        ).fetchall()
+    )
+    got = {r.day: r.ratings for r in stream_daily_rating_counts(spark, data_dir).collect()}
+    assert got == want
