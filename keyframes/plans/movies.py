@@ -438,8 +438,9 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings for movies users tagged but never rated, from an ALS model of all ratings."""
     from keyframes.operators.recommend import fit_ratings_model, predict_pairs, unseen_pairs
 
-    ratings = ops.current_ratings(read_table(spark, data_dir, "movie_ratings"))
-    model = fit_ratings_model(ratings)
+    lines = read_table(spark, data_dir, "movie_ratings")
+    ratings = ops.current_ratings(lines)
+    model = fit_ratings_model(ratings, id_range=lines)
     asked = unseen_pairs(read_table(spark, data_dir, "movie_tags"), ratings)
     return predict_pairs(model, asked)
 
