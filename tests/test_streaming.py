@@ -143,3 +143,12 @@ def test_compacted_log_reads_like_the_whole_log(spark, tmp_path):
     assert compacted.compact(spark, schema, upto=1) == 3
     assert compacted.compact(spark, schema) == 4
     assert sorted(map(tuple, compacted.current(spark, schema).collect())) == want
+
+
+def test_log_reads_empty_until_a_batch_has_rows(spark, tmp_path):
+    schema = "k bigint, v string, o bigint"
+    log = UpsertLog(str(tmp_path / "log"), ["k"], "o", ["v"], compact_every=1)
+    log.write(spark.createDataFrame([], schema), 0)
+    assert log.current(spark, schema).collect() == []
+    log.write(spark.createDataFrame([(1, "a", 1)], schema), 1)
+    assert [tuple(r) for r in log.current(spark, schema).collect()] == [(1, "a")]
