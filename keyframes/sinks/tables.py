@@ -39,17 +39,23 @@ def save_table(
     can be chosen.
     With ``buckets``, rows are hash-partitioned by ``bucket_by`` into that many
     buckets and sorted by key inside each, so later joins and aggregations on
-    the key skip the shuffle.
+    the key skip the shuffle. When there are at least as many buckets as the
+    cluster has cores, rows are first shuffled by the bucket key so that each
+    bucket is one file written by one task; with fewer buckets every task
+    writes its own share of each bucket, which keeps the write parallel.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     version = run_id()
     staging = f"`{database}`.`{name}__{version}`"
     target = f"`{database}`.`{name}`"
-    writer = df.write.format("parquet").option("compression", compression)
+    key = list(bucket_by or [])
+    rows = df
+    if buckets and buckets >= spark.sparkContext.defaultParallelism:
+        rows = df.repartition(buckets, *key)
+    writer = rows.write.format("parquet").option("compression", compression)
     writer = writer.option("path", table_folder(spark, name, database, version))
     if buckets:
-        key = list(bucket_by or [])
         writer = writer.bucketBy(buckets, *key).sortBy(*(sort_by or key))
     writer.mode("errorifexists").saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {target}")
