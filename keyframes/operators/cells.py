@@ -220,7 +220,8 @@ def delete_versions(versions: DataFrame, requests: DataFrame, kinds: Sequence[st
         requests = _of_kinds(requests, kinds)
     kept = _remove_matched(versions, requests.where(F.col("kind") != "latest"), DELETE_KINDS if kinds is None else kinds)
     named = requests.where(F.col("kind") == "latest").select(*COLUMN).distinct()
-    newest = latest_cells(versions.join(named, COLUMN, "left_semi")).select(*VERSION_KEY)
+    # Versions hold one row per (column, ts), so a column's newest version is its largest ts.
+    newest = versions.join(named, COLUMN, "left_semi").groupBy(*COLUMN).agg(F.max("ts").alias("ts"))
     return kept.join(newest, VERSION_KEY, "left_anti")
 
 
