@@ -7,11 +7,10 @@
    element stops as soon as no position can still improve.
 3. Sets that agree in a whole band of the signature share a bucket. In each bucket, all
    members are checked against one pivot on their full sets.
-4. Confirmed links form components. Where a bucket still holds several components, its
-   members outside the pivot's component are checked against the members of others.
-   Members that the pivot's own similarities already rule out are left out: the Jaccard
-   distance obeys the triangle inequality. So no link inside a bucket is lost, and a
-   large group of copies never meets itself pair by pair.
+4. Confirmed links form components. Where a bucket still holds several components, the
+   members outside its largest one are compared with the members of others, block by
+   block. So no link inside a bucket is lost, and a large group of copies never meets
+   itself pair by pair.
 """
 
 from __future__ import annotations
@@ -30,6 +29,8 @@ from keyframes.llm.word_hashes import mixed, shingle_sets
 
 BANDS, ROWS = 32, 5
 CHUNK = 200_000
+#: Members of a bucket that are compared with each other at once.
+BLOCK = 128
 
 _STEP = 0x9E3779B97F4A7C15
 
@@ -105,14 +106,15 @@ def _described(words: int, bands: int, rows: int):
 
 
 def _shingles(words: int):
-    """A function from a text to its set and the set's digest."""
+    """A function from a text to its set, the set's digest and its hashes cut to 16 bits."""
 
-    @F.arrow_udf("digest binary, shingles array<long>")
+    @F.arrow_udf("digest binary, shingles array<long>, short binary")
     def shingles(texts: pa.Array) -> pa.Array:
         sets = list(shingle_sets((t.as_py() or b"" for t in texts), words))
         digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
         arrays = [pa.array(digests, pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(arrays, names=["digest", "shingles"])
+        arrays.append(pa.array([s.astype(np.uint16).tobytes() for s in sets], pa.binary()))
+        return pa.StructArray.from_arrays(arrays, names=["digest", "shingles", "short"])
 
     return shingles
 
@@ -170,23 +172,52 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "shared", (F.col("total") - F.col("shared")).alias("joint"))
 
 
-def _across_components(members: DataFrame, checked: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no component and may still be similar enough."""
-    to_pivot = checked.select(F.col("a").alias("pivot"), F.col("b").alias("node"), (F.col("shared") / F.col("joint")).alias("near"))
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    pivots = F.max(F.when(F.col("node") == F.col("pivot"), F.col("root")))
-    mixed = placed.groupBy("band").agg(pivots.alias("pivot_root"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = mixed.where("low != high").select("band", "pivot_root")
-    rest = placed.where("node != pivot").join(mixed, "band").join(to_pivot, ["pivot", "node"])
-    rest = stored(rest.select("band", "node", "root", "near", (F.col("root") != F.col("pivot_root")).alias("outside")), "mixed-buckets")
-    x, y = rest.where("outside").alias("x"), rest.alias("y")
-    possible = (
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.root") != F.col("y.root"))
-        & (~F.col("y.outside") | (F.col("x.node") < F.col("y.node")))
-        & (F.abs(F.col("x.near") - F.col("y.near")) <= 1 - percent / 100 + 1e-9)
-    )
-    return x.join(y, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+def _compare_blocks(percent: int):
+    """Pairs from two blocks of a bucket that may be similar enough and are not yet linked.
+
+    Sets come as 16-bit hashes. Common shingles always agree in those, so the count of
+    agreeing ones is never too low and no similar pair is lost.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, others in zip(batch.column("some"), batch.column("others")):
+                theirs = others.values
+                nodes, roots = (theirs.field(c).to_numpy() for c in ("node", "root"))
+                sets = [np.frombuffer(s.as_buffer(), np.uint16) for s in theirs.field("short")]
+                sizes = np.array([len(s) for s in sets])
+                hashes, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
+                for own in some:
+                    short, there = np.frombuffer(own["short"].as_buffer(), np.uint16), np.zeros(1 << 16, np.int32)
+                    there[short] = 1
+                    shared = np.minimum(np.add.reduceat(there[hashes], starts), len(short))
+                    near = (roots != own["root"].as_py()) & (shared * 100 >= percent * (len(short) + sizes - shared))
+                    found = pa.array(nodes[near], pa.int64())
+                    if len(found):
+                        mine = pa.array(np.full(len(found), own["node"].as_py()), pa.int64())
+                        yield pa.RecordBatch.from_arrays([mine, found], names=["a", "b"])
+
+    return compare
+
+
+def _across_components(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no component and may still be similar enough.
+
+    Only members outside a bucket's largest component look for partners. Both sides are
+    dealt out in blocks, and pairs are formed and dismissed inside a task.
+    """
+    placed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = stored(placed, "placed")
+    counts = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("top")).where("all > top.n")
+    mixed = mixed.select("band", "top.root", F.ceil(F.col("all") / BLOCK).alias("blocks")).withColumnRenamed("root", "top")
+    rest = placed.join(mixed, "band").join(sets.select("node", "short"), "node")
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    block = F.collect_list(F.struct("node", "root", "short"))
+    some = rest.where("root != top").groupBy("band", "block").agg(block.alias("some")).select("band", "some")
+    others = rest.groupBy("band", "block").agg(block.alias("others")).select("band", "others")
+    pairs = some.join(others, "band").select("some", "others").mapInArrow(_compare_blocks(percent), "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def group_near_duplicates(
@@ -227,13 +258,13 @@ def group_near_duplicates(
     found = texts.alias("t").join(wanted.alias("w"), F.col("t.id").eqNullSafe(F.col("w.id")))
     found = found.select("node", F.col("w.digest").alias("digest"), _shingles(words)("text").alias("own"))
     # Ids may repeat: the digest tells which of their texts is meant, and equal ones count once.
-    sets = stored(found.where("own.digest = digest").select("node", "own.shingles"), "sets")
+    sets = stored(found.where("own.digest = digest").select("node", "own.shingles", "own.short"), "sets")
 
     linked = F.col("shared") * 100 >= F.col("joint") * percent
     pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     checked = stored(_compared(pairs, sets), "compared")
     links = checked.where(linked).select("a", "b")
-    others = _compared(_across_components(members, checked, components(links), percent), sets)
+    others = _compared(_across_components(members, sets, components(links), percent), sets)
     roots = components(links.unionByName(others.where(linked).select("a", "b")))
 
     placed = nodes.select("node", "digest", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
