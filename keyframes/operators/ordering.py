@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyframes.session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -32,6 +34,9 @@ def with_position(df: DataFrame, key: Sequence[str], name: str = "position", par
     ids = ids.withColumn("__part", F.shiftright("__id", _LOCAL_BITS)).withColumn(
         "__local", F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    # Offsets and rows must come from one partitioning: written once, both read the same.
+    checkpoint_dir(df.sparkSession)
+    ids = ids.checkpoint()
     counts = ids.groupBy("__part").agg(F.count("*").alias("__n"))
     offsets = counts.select(
         "__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset")

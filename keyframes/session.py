@@ -13,6 +13,7 @@ a cluster.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,8 +49,8 @@ def build_session(master: str = "local[*]", app_name: str = "keyframes", **conf:
 
 
 def run_id() -> str:
-    """A fresh identifier for one run of a job; every run writes to new folders."""
-    return uuid.uuid4().hex[:16]
+    """A fresh identifier for one run of a job; later runs sort after earlier ones."""
+    return f"{time.time_ns() // 1_000_000:013d}_{uuid.uuid4().hex[:8]}"
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -64,6 +65,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or f"{warehouse_dir(spark)}/_checkpoints"
+    if not sc.master.startswith("local") and not configured and target.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(target)
     return (sc.getCheckpointDir() or target).rstrip("/")
 
