@@ -36,11 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function>, e.g. movies.movie_rating_stats")
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (the folder must not exist)")
+    parser.add_argument("--run", help="name of a stream job's run; the same name goes on where that run stopped")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session_for_submit()
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"run": args.run} if args.run else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -80,7 +80,7 @@ def parse_decimal(c) -> Column:
 
 def strip_carriage_return(c) -> Column:
     """Drop one trailing carriage return: it is not part of the line."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def contains_text(c, needle: str, ignore_case: bool = False) -> Column:

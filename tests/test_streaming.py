@@ -107,13 +107,13 @@ def test_rating_lines_stream_equals_the_batch_load(spark, small_dir, tmp_path):
 
 def test_daily_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     day = 86400
-    first = [(100 * day + 5,), (100 * day + 6,), (101 * day,)]
-    second = [(101 * day + 1,), (100 * day + 7,), (20 * day,)]
+    first = [(100 * day + 5, 1), (100 * day + 6, 2), (101 * day, 3), (100 * day + 6, 2)]
+    second = [(101 * day + 1, 4), (100 * day + 7, 5), (20 * day, 6), (100 * day + 5, 1)]
     source = tmp_path / "source"
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     for i, rows in enumerate((first, second)):
-        spark.createDataFrame(rows, "ts bigint").coalesce(1).write.parquet(str(source / f"part{i}"))
-        stream = spark.readStream.schema("ts bigint").option("recursiveFileLookup", "true").parquet(str(source))
+        spark.createDataFrame(rows, "ts bigint, line_no bigint").coalesce(1).write.parquet(str(source / f"part{i}"))
+        stream = spark.readStream.schema("ts bigint, line_no bigint").option("recursiveFileLookup", "true").parquet(str(source))
         jobs.maintain_daily_counts(stream, output, checkpoint, lateness="10 days")
     got = {r.day: r.ratings for r in jobs.read_daily_counts(spark, output).collect()}
     assert got == {"1970-04-11": 3, "1970-04-12": 2}
@@ -152,3 +152,43 @@ def test_log_reads_empty_until_a_batch_has_rows(spark, tmp_path):
     assert log.current(spark, schema).collect() == []
     log.write(spark.createDataFrame([(1, "a", 1)], schema), 1)
     assert [tuple(r) for r in log.current(spark, schema).collect()] == [(1, "a")]
+
+
+STREAM_JOBS = {
+    jobs.stream_load_ratings: "raw_lines",
+    jobs.average_ratings_from_raw: "raw_lines",
+    jobs.stream_current_ratings: "movie_ratings",
+    jobs.stream_average_ratings: "movie_ratings",
+    jobs.stream_latest_cells: "profile_cells",
+    jobs.stream_daily_rating_counts: "movie_ratings",
+    jobs.stream_note_changes: "note_changes",
+}
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, tmp_path, job):
+    read_table(spark, small_dir, STREAM_JOBS[job]).repartition(3).write.parquet(str(tmp_path / f"{STREAM_JOBS[job]}.parquet"))
+    want = canonical(job(spark, small_dir).collect())
+    assert want
+    assert canonical(job(spark, str(tmp_path)).collect()) == want
+
+
+def test_a_stopped_job_goes_on_under_its_run_name(spark, small_dir, tmp_path, monkeypatch):
+    ratings = read_table(spark, small_dir, "movie_ratings")
+    ratings.repartition(3).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    write, seen = UpsertLog.write, []
+
+    def stop_after_one(log, batch, batch_id):
+        if batch_id == 1 and not seen.count(1):
+            seen.append(batch_id)
+            raise RuntimeError("stopped by the test")
+        seen.append(batch_id)
+        write(log, batch, batch_id)
+
+    monkeypatch.setattr(UpsertLog, "write", stop_after_one)
+    run = f"resumed-{tmp_path.name}"
+    with pytest.raises(Exception, match="stopped by the test"):
+        jobs.stream_current_ratings(spark, str(tmp_path), run=run, files_per_batch=1)
+    got = jobs.stream_current_ratings(spark, str(tmp_path), run=run, files_per_batch=1)
+    assert seen == [0, 1, 1, 2]
+    assert canonical(got.collect()) == canonical(current_ratings(ratings).collect())
