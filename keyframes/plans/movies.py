@@ -435,12 +435,16 @@ def approx_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted ratings for movies users tagged but never rated, from an ALS model of all ratings."""
+    """Predicted ratings of all movies that a user tagged but never rated.
+
+    A tag shows that the user knows the movie. Other pairs can be scored with
+    ``predict_pairs``; scoring every user with every movie is not offered.
+    """
     from keyframes.operators.recommend import fit_ratings_model, predict_pairs, unseen_pairs
 
     lines = read_table(spark, data_dir, "movie_ratings")
     ratings = ops.current_ratings(lines)
-    model = fit_ratings_model(ratings, id_range=lines)
+    model = fit_ratings_model(ratings)
     asked = unseen_pairs(read_table(spark, data_dir, "movie_tags"), ratings)
     return predict_pairs(model, asked)
 
