@@ -191,9 +191,12 @@ def duplicate_spellings(accounts: DataFrame, column: str = "email") -> DataFrame
 
 def unmatched_movie_keys(ratings: DataFrame, tags: DataFrame, catalog: DataFrame) -> DataFrame:
     """Movie ids referenced by ratings or tags but missing from the catalogue, with line counts."""
-    r = ratings.groupBy("movie_id").agg(F.count_distinct("line_no").alias("rating_lines"))
-    t = tags.groupBy("movie_id").agg(F.count_distinct("line_no").alias("tag_lines"))
-    both = r.join(t, "movie_id", "full_outer").join(catalog.select("movie_id"), "movie_id", "left_anti")
+    # The ids come first, from partial sums: only the lines of missing ones are then counted.
+    named = ratings.select("movie_id").distinct().unionByName(tags.select("movie_id").distinct()).distinct()
+    missing = named.join(catalog.select("movie_id"), "movie_id", "left_anti")
+    r = ratings.join(missing, "movie_id").groupBy("movie_id").agg(F.count_distinct("line_no").alias("rating_lines"))
+    t = tags.join(missing, "movie_id").groupBy("movie_id").agg(F.count_distinct("line_no").alias("tag_lines"))
+    both = r.join(t, "movie_id", "full_outer")
     return both.select(
         "movie_id",
         F.coalesce("rating_lines", F.lit(0)).alias("rating_lines"),

@@ -1,11 +1,12 @@
 """Writing results as catalog tables and text exports.
 
-Each write goes to a fresh folder below the warehouse, as a staging table;
-only when that write has finished does the catalog swap the staging table in
-under the target name. A reader therefore sees the old table or the new one,
-never a half-written one, and a rerun after a stop simply writes again.
+Each write goes to a fresh folder below the warehouse, as a staging table. Once
+that write has finished, one catalog change points the target table at the new
+folder, so a reader sees the old table or the new one and a stop leaves either.
+Only a table whose columns or buckets change is dropped and named anew.
 Nothing is deleted: earlier versions' folders are left for the operator's
-retention policy. Text exports likewise go to a new folder per run.
+retention policy. Text exports likewise go to a new folder per run, and the
+last folder in name order is the newest.
 """
 
 from __future__ import annotations
@@ -39,10 +40,8 @@ def save_table(
     can be chosen.
     With ``buckets``, rows are hash-partitioned by ``bucket_by`` into that many
     buckets and sorted by key inside each, so later joins and aggregations on
-    the key skip the shuffle. When there are at least as many buckets as the
-    cluster has cores, rows are first shuffled by the bucket key so that each
-    bucket is one file written by one task; with fewer buckets every task
-    writes its own share of each bucket, which keeps the write parallel.
+    the key skip the shuffle. Rows are first range-partitioned by bucket and key:
+    the write stays parallel, and a bucket's files in name order are sorted.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
@@ -51,23 +50,37 @@ def save_table(
     target = f"`{database}`.`{name}`"
     key = list(bucket_by or [])
     rows = df
-    if buckets and buckets >= spark.sparkContext.defaultParallelism:
-        rows = df.repartition(buckets, *key)
+    if buckets:
+        rows = df.repartitionByRange(F.pmod(F.hash(*key), F.lit(buckets)), *(sort_by or key))
     writer = rows.write.format("parquet").option("compression", compression)
     writer = writer.option("path", table_folder(spark, name, database, version))
     if buckets:
         writer = writer.bucketBy(buckets, *key).sortBy(*(sort_by or key))
     writer.mode("errorifexists").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    if spark.catalog.tableExists(target) and _definition(spark, target) == _definition(spark, staging):
+        folder = table_folder(spark, name, database, version)
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(target)
+        spark.sql(f"DROP TABLE {staging}")  # an external table: its files stay
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
     return spark.table(target)
 
 
+def _definition(spark: SparkSession, table: str) -> tuple:
+    """What must agree for one table's files to serve as the other's."""
+    parts = ("Num Buckets", "Bucket Columns", "Sort Columns", "Provider")
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return spark.table(table).schema.simpleString(), *(details.get(p) for p in parts)
+
+
 def export_folder(spark: SparkSession, name: str, version: str | None = None) -> str:
     """A new folder for one run of an export job, below the warehouse.
 
-    Each run writes its own folder (``exports/<name>/v-<run>``); the newest one
-    is the current export, and earlier runs' files are left for retention.
+    Each run writes its own folder (``exports/<name>/v-<run>``). Runs are named by
+    their time, so the last folder in name order is the current export; earlier
+    runs' files are left for retention.
     """
     return f"{warehouse_dir(spark)}/exports/{name}/v-{version or run_id()}"
 
