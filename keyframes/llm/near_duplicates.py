@@ -28,7 +28,7 @@ from keyframes.llm.storage import stored
 from keyframes.llm.word_hashes import mixed, shingle_sets
 
 BANDS, ROWS = 32, 5
-CHUNK = 200_000
+CHUNK = 100_000
 #: Members of a bucket that are compared with each other at once.
 BLOCK = 128
 
@@ -45,7 +45,7 @@ def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets])
     seeds = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    ranks = np.tile(np.arange(length, dtype=np.uint16), (len(seeds), 1))
+    ranks = np.tile(np.arange(length, dtype=np.uint8 if length <= 256 else np.uint16), (len(seeds), 1))
     best = np.full((len(sets), length), np.inf)
     rows = np.arange(len(seeds))
     for step in range(length):
