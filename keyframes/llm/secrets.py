@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex", "random")
 #: Log-likelihood ratio from which a string counts as random.
 THRESHOLD = 12.0
-#: Transitions that each model starts with, spread over all characters.
+#: Transitions that each model starts with after each character.
 PRIOR = 50.0
 
 ASSIGN = re.compile(
@@ -106,12 +106,21 @@ def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each transition, random against ordinary.
 
-    Each model's prior is uniform, so an unseen random string still looks random to the
-    first model where no sample was found.
+    The labelled random strings are mostly hexadecimal, so half of their model is uniform
+    and stands for other alphabets. Ordinary strings start from a prior under which nine
+    in ten characters are of the same kind as the one before: digit, small or capital.
     """
-    by_character = counts.reshape(2, _SIZE, _SIZE)[:, :, 1:] + PRIOR / (_SIZE - 1) * np.array([20.0, 1.0])[:, None, None]
-    logs = np.log(by_character / by_character.sum(axis=2, keepdims=True))
-    return np.concatenate([np.zeros((_SIZE, 1)), logs[0] - logs[1]], axis=1)
+    kinds = np.array([0, *([1] * 10), *([2] * 26), *([3] * 26), *([4] * (len(_ALPHABET) - 62))])
+    alike = kinds[:, None] == kinds[None, 1:]
+    size = alike.sum(axis=1, keepdims=True)
+    prior = np.where(alike, 0.9 / np.maximum(size, 1), 0.1 / (_SIZE - 1 - size))
+    prior[0] = 1 / (_SIZE - 1)
+    random, ordinary = counts.reshape(2, _SIZE, _SIZE)[:, :, 1:]
+    random = random + PRIOR / (_SIZE - 1)
+    random = 0.5 * random / random.sum(axis=1, keepdims=True) + 0.5 / (_SIZE - 1)
+    ordinary = ordinary + PRIOR * prior
+    ratios = np.log(random) - np.log(ordinary / ordinary.sum(axis=1, keepdims=True))
+    return np.concatenate([np.zeros((_SIZE, 1)), ratios], axis=1)
 
 
 def find_secrets(docs: DataFrame, *, text_col: str = "text", out_col: str = "secrets", threshold: float = THRESHOLD) -> DataFrame:
@@ -122,8 +131,8 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", out_col: str = "sec
     letters and digits, and lie outside what the patterns find; other kinds may overlap.
 
     A null text counts as empty; an empty one has no secrets. Repeated rows each get
-    theirs. A column named ``out_col`` is replaced and all others stay. On an empty table
-    the models are uniform and the result is empty.
+    theirs. A column named ``out_col`` is replaced and all others stay. An empty
+    table gives an empty result.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(likelihood_ratios(count_transitions(docs, text_col)))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
