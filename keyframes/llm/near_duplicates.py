@@ -116,7 +116,8 @@ def _shingles(words: int):
         arrays.append(pa.array([s.astype(np.uint16).tobytes() for s in sets], pa.binary()))
         return pa.StructArray.from_arrays(arrays, names=["digest", "shingles", "short"])
 
-    return shingles
+    # Else the digest's comparison becomes part of a join, and every text would be cut.
+    return shingles.asNondeterministic()
 
 
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
