@@ -14,7 +14,7 @@ import unicodedata
 
 from tokenizers import Tokenizer
 
-MAX_WORDS = 600_000
+MAX_WORDS = 400_000
 
 # A full stop or comma between a letter or digit and white space is a token of its
 # own, so a space before it changes no id and leaves fewer distinct words. That does
