@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,23 +9,22 @@ from pyspark.sql import functions as F
 def replace_spans(text: Column, spans: Column, mark: str = "") -> Column:
     """``text`` with each of its ``spans`` (start, end in code points) replaced by ``mark``.
 
-    Spans may overlap or touch; each run of them leaves one ``mark``. A text without spans
-    stays as it is, and a null one stays null.
+    Spans may overlap; each run of overlapping or touching ones leaves one ``mark``. A text
+    without spans stays as it is, and a null one stays null.
     """
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end"))))
 
-    @F.arrow_udf("string")
-    def replace(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for value, own in zip(texts, places):
-            text, found = value.as_py(), sorted((s["start"], s["end"]) for s in own.as_py() or [])
-            if text is not None and found:
-                parts, at = [], 0
-                for start, end in found:
-                    if start > at or not parts:
-                        parts += [text[at:start], mark]
-                    at = max(at, end)
-                text = "".join(parts) + text[at:]
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return replace(text, F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    def state(at: Column, out: Column, begun: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"), begun.alias("begun"))
+
+    def replace(done: Column, span: Column) -> Column:
+        at, out = F.greatest(done["at"], span["end"]), done["out"]
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        joins = done["begun"] & (span["start"] <= done["at"])
+        return F.when(joins, state(at, out, F.lit(True))).otherwise(state(at, F.concat(out, before, F.lit(mark)), F.lit(True)))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
+
+    start = state(F.lit(0), F.lit(""), F.lit(False))
+    return F.when(F.size(spans) > 0, F.aggregate(places, start, replace, finish)).otherwise(text)
