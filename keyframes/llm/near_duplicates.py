@@ -77,26 +77,28 @@ def _described(words: int, bands: int, rows: int):
     @F.arrow_udf("digest binary, size long, bands array<long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            digests, sizes, keys = [], [], [None] * len(texts)
-            waiting: list[tuple[int, np.ndarray]] = []
+            digests, sizes, signed = [], [], np.full((len(texts), bands * rows), np.inf)
+            owners, parts, held = [], [], 0
 
             def sign() -> None:
-                for (row, _), own in zip(waiting, band_keys(signatures([s for _, s in waiting], bands * rows), bands)):
-                    keys[row] = own
-                waiting.clear()
+                if parts:
+                    np.minimum.at(signed, owners, signatures(parts, bands * rows))
+                owners.clear()
+                parts.clear()
 
-            held = 0
             for row, found in enumerate(shingle_sets((t.as_py() or b"" for t in texts), words)):
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 sizes.append(len(found))
-                if len(found):
-                    waiting.append((row, found))
-                    held += len(found)
-                if held >= CHUNK:
-                    sign()
-                    held = 0
-            if waiting:
-                sign()
+                # A signature is a minimum over elements, so a large set is signed in parts.
+                for at in range(0, len(found), CHUNK):
+                    owners.append(row)
+                    parts.append(found[at : at + CHUNK])
+                    held += len(parts[-1])
+                    if held >= CHUNK:
+                        sign()
+                        held = 0
+            sign()
+            keys = [own if size else None for own, size in zip(band_keys(signed, bands), sizes)]
             yield pa.StructArray.from_arrays(
                 [pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["digest", "size", "bands"],
@@ -105,19 +107,37 @@ def _described(words: int, bands: int, rows: int):
     return describe
 
 
-def _shingles(words: int):
-    """A function from a text to its set, the set's digest and its hashes cut to 16 bits."""
+def _sets_of_nodes(words: int):
+    """The sets of nodes, also cut to 16-bit hashes, from rows of node, digest and text.
+
+    Ids may repeat, so a text counts only if its set has the node's digest. Results leave
+    in small batches, since sets take more room than their texts.
+    """
+
+    def packed(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        whole = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+        short = pa.array([s.astype(np.uint16).tobytes() for s in sets], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), whole, short], names=["node", "shingles", "short"])
 
-    @F.arrow_udf("digest binary, shingles array<long>, short binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = list(shingle_sets((t.as_py() or b"" for t in texts), words))
-        digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-        arrays = [pa.array(digests, pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
-        arrays.append(pa.array([s.astype(np.uint16).tobytes() for s in sets], pa.binary()))
-        return pa.StructArray.from_arrays(arrays, names=["digest", "shingles", "short"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
+        for batch in batches:
+            nodes, sets, held = [], [], 0
+            texts = (t.as_py() or b"" for t in batch.column("text"))
+            for node, digest, own in zip(batch.column("node").to_pylist(), batch.column("digest"), shingle_sets(texts, words)):
+                if node in done or xxhash.xxh3_128_digest(own.tobytes()) != digest.as_py():
+                    continue
+                done.add(node)
+                nodes.append(node)
+                sets.append(own)
+                held += len(own)
+                if held >= CHUNK:
+                    yield packed(nodes, sets)
+                    nodes, sets, held = [], [], 0
+            if nodes:
+                yield packed(nodes, sets)
 
-    # Else the digest's comparison becomes part of a join, and every text would be cut.
-    return shingles.asNondeterministic()
+    return cut
 
 
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -257,9 +277,8 @@ def group_near_duplicates(
 
     wanted = nodes.select("node", "digest", "id").join(members.select("node").distinct(), "node")
     found = texts.alias("t").join(wanted.alias("w"), F.col("t.id").eqNullSafe(F.col("w.id")))
-    found = found.select("node", F.col("w.digest").alias("digest"), _shingles(words)("text").alias("own"))
-    # Ids may repeat: the digest tells which of their texts is meant, and equal ones count once.
-    sets = stored(found.where("own.digest = digest").select("node", "own.shingles", "own.short"), "sets")
+    found = found.select("node", "digest", "text").mapInArrow(_sets_of_nodes(words), "node long, shingles array<long>, short binary")
+    sets = stored(found, "sets")
 
     linked = F.col("shared") * 100 >= F.col("joint") * percent
     pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
