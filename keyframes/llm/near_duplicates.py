@@ -9,8 +9,9 @@
    members are checked against one pivot on their full sets.
 4. Confirmed links form components. Where a bucket still holds several components, the
    members outside its largest one are compared with the members of others, block by
-   block. So no link inside a bucket is lost, and a large group of copies never meets
-   itself pair by pair.
+   block. In buckets of several blocks, a first pass names only as many pairs as could
+   join the components, and the last pass names every pair still apart. So no link inside
+   a bucket is lost, and a large group of copies is not written out pair by pair.
 """
 
 from __future__ import annotations
@@ -140,23 +141,31 @@ def _sets_of_nodes(words: int):
     return cut
 
 
+class Forest(dict):
+    """Union-find: maps a node to one nearer to the smallest node of its component."""
+
+    def find(self, node: int) -> int:
+        top = node
+        while self.setdefault(top, top) != top:
+            top = self[top]
+        while node != top:
+            self[node], node = top, self[node]
+        return top
+
+    def join(self, a: int, b: int) -> bool:
+        """Join two components; false if they are one already."""
+        low, high = sorted((self.find(a), self.find(b)))
+        self[high] = low
+        return low != high
+
+
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the links of each batch by one link from every node to its smallest."""
     for links in batches:
-        root: dict[int, int] = {}
-
-        def find(node: int) -> int:
-            top = node
-            while root.setdefault(top, top) != top:
-                top = root[top]
-            while node != top:
-                root[node], node = top, root[node]
-            return top
-
+        forest = Forest()
         for a, b in zip(links["a"].tolist(), links["b"].tolist()):
-            low, high = sorted((find(a), find(b)))
-            root[high] = low
-        yield pd.DataFrame([(n, find(n)) for n in root if find(n) != n], columns=["a", "b"], dtype="int64")
+            forest.join(a, b)
+        yield pd.DataFrame([(n, forest.find(n)) for n in forest if forest.find(n) != n], columns=["a", "b"], dtype="int64")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -193,14 +202,17 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "shared", (F.col("total") - F.col("shared")).alias("joint"))
 
 
-def _compare_blocks(percent: int):
+def _compare_blocks(percent: int, sparse: bool):
     """Pairs from two blocks of a bucket that may be similar enough and are not yet linked.
 
+    If ``sparse``, a task leaves out pairs whose components its earlier pairs could join.
+
     Sets come as 16-bit hashes. Common shingles always agree in those, so the count of
     agreeing ones is never too low and no similar pair is lost.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = Forest()
         for batch in batches:
             for some, others in zip(batch.column("some"), batch.column("others")):
                 theirs = others.values
@@ -213,6 +225,9 @@ def _compare_blocks(percent: int):
                     there[short] = 1
                     shared = np.minimum(np.add.reduceat(there[hashes], starts), len(short))
                     near = (roots != own["root"].as_py()) & (shared * 100 >= percent * (len(short) + sizes - shared))
+                    if sparse:
+                        root = own["root"].as_py()
+                        near = [at for at in np.flatnonzero(near) if forest.join(root, int(roots[at]))]
                     found = pa.array(nodes[near], pa.int64())
                     if len(found):
                         mine = pa.array(np.full(len(found), own["node"].as_py()), pa.int64())
@@ -221,23 +236,26 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _across_components(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _across_components(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, sparse: bool) -> DataFrame:
     """Pairs that share a bucket but no component and may still be similar enough.
 
     Only members outside a bucket's largest component look for partners. Both sides are
-    dealt out in blocks, and pairs are formed and dismissed inside a task.
+    dealt out in blocks, and pairs are formed and dismissed inside a task. If ``sparse``,
+    only buckets of several blocks take part, with no more pairs than could join them.
     """
     placed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed, "placed")
     counts = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("band").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("top")).where("all > top.n")
     mixed = mixed.select("band", "top.root", F.ceil(F.col("all") / BLOCK).alias("blocks")).withColumnRenamed("root", "top")
+    if sparse:
+        mixed = mixed.where("blocks > 1")
     rest = placed.join(mixed, "band").join(sets.select("node", "short"), "node")
     rest = rest.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     block = F.collect_list(F.struct("node", "root", "short"))
     some = rest.where("root != top").groupBy("band", "block").agg(block.alias("some")).select("band", "some")
     others = rest.groupBy("band", "block").agg(block.alias("others")).select("band", "others")
-    pairs = some.join(others, "band").select("some", "others").mapInArrow(_compare_blocks(percent), "a long, b long")
+    pairs = some.join(others, "band").select("some", "others").mapInArrow(_compare_blocks(percent, sparse), "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -284,8 +302,11 @@ def group_near_duplicates(
     pairs = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     checked = stored(_compared(pairs, sets), "compared")
     links = checked.where(linked).select("a", "b")
-    others = _compared(_across_components(members, sets, components(links), percent), sets)
-    roots = components(links.unionByName(others.where(linked).select("a", "b")))
+    roots = components(links)
+    for sparse in (True, False):
+        others = _compared(_across_components(members, sets, roots, percent, sparse), sets)
+        links = stored(links.unionByName(others.where(linked).select("a", "b")), "links")
+        roots = components(links)
 
     placed = nodes.select("node", "digest", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = placed.groupBy("root").agg(F.min("id").alias("component_id"))

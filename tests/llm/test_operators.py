@@ -267,7 +267,7 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     draw, texts = random.Random(2), []
     for family in range(12):
         base = words(family, 60)
-        for _ in range(25):
+        for _ in range(25 if family else 400):  # the first fills several blocks of a bucket
             own = list(base)
             for _ in range(draw.randint(0, 5)):
                 own[draw.randrange(60)] = words(draw.random(), 1)[0]
