@@ -15,8 +15,9 @@ a join partition when a key is hot or broadcasts a measured small request side.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,34 +226,67 @@ def delete_versions(versions: DataFrame, requests: DataFrame, kinds: Sequence[st
     return kept.join(newest, VERSION_KEY, "left_anti")
 
 
+def _running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], aggregate) -> DataFrame:
+    """``df`` with ``running`` and ``carried``: ``aggregate`` of ``value`` over each key's rows so far.
+
+    Rows are cut into ranges of key and order, so a hot key is spread over many tasks.
+    ``running`` covers the row's own range up to the row, ``carried`` the key's earlier
+    ranges. Rows of equal order share a range.
+    """
+    checkpoint_dir(df.sparkSession)
+    block = [*keys, "__block"]
+    # The ranges are written once: a second evaluation could cut them elsewhere.
+    ranged = df.repartitionByRange(*keys, *order).withColumn("__block", F.spark_partition_id()).checkpoint()
+    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*block).agg(aggregate("value").alias("value"))
+    totals = totals.select(*block, aggregate("value").over(earlier).alias("carried"))
+    return ranged.withColumn("running", aggregate("value").over(so_far)).join(totals, block)
+
+
 def _kill_seq(versions: DataFrame, predicate: DataFrame) -> DataFrame:
     """For each version, the first request (by seq) that removes it; NULL if none.
 
-    Per scope, requests are reduced to the smallest seq per key and bound (a
-    whole-key kind has no upper bound), and each version meets them on the
-    full key, comparing its ts with the distinct bounds of that key only.
-    Exact kinds meet versions on the key and ts.
+    Kinds that name a whole key or one ts meet versions on that key, reduced to the
+    smallest seq. For bounds on ts, versions and bounds are ordered from the newest, and
+    the smallest seq so far belongs to the first request that reaches down to a version.
     """
-    hits = [versions.select(*VERSION_KEY, F.lit(None).cast("bigint").alias("kill_seq"))]
+    found = versions.select(*VERSION_KEY, F.lit(None).cast("bigint").alias("kill_seq"))
+    sooner = F.least("kill_seq", "seq").alias("kill_seq")
     for keys, whole, upto, exact in DELETE_SCOPES:
-        bound = F.when(F.col("kind") != whole, F.col("ts"))
-        first = (
-            _of_kinds(predicate, [whole, upto])
-            .where((F.col("kind") == whole) | F.col("ts").isNotNull())
-            .groupBy(*keys, bound.alias("__bound"))
-            .agg(F.min("seq").alias("kill_seq"))
-            .alias("r")
-        )
-        condition = _on_keys(keys) & (F.col("r.__bound").isNull() | (F.col("v.ts") <= F.col("r.__bound")))
-        matched = versions.alias("v").join(first, condition)
-        hits.append(matched.select(*(F.col(f"v.{c}").alias(c) for c in VERSION_KEY), "r.kill_seq"))
-        if exact:
-            at = _of_kinds(predicate, [exact]).groupBy(*keys, "ts").agg(F.min("seq").alias("kill_seq"))
-            hits.append(versions.join(at, [*keys, "ts"]).select(*VERSION_KEY, "kill_seq"))
-    union = hits[0]
-    for part in hits[1:]:
-        union = union.unionByName(part)
-    return union.groupBy(*VERSION_KEY).agg(F.min("kill_seq").alias("kill_seq"))
+        for kind, on in ((whole, list(keys)), (exact, [*keys, "ts"])):
+            if kind:
+                first = _of_kinds(predicate, [kind]).groupBy(*on).agg(F.min("seq").alias("seq"))
+                found = found.join(first, on, "left").select(*VERSION_KEY, sooner)
+        if upto:
+            bounds = _of_kinds(predicate, [upto]).where("ts IS NOT NULL").groupBy(*keys, "ts").agg(F.min("seq").alias("value"))
+            both = found.withColumn("bound", F.lit(False)).unionByName(
+                bounds.withColumn("bound", F.lit(True)), allowMissingColumns=True
+            )
+            both = _running(both, keys, [F.desc("ts"), F.desc("bound")], F.min).where(~F.col("bound"))
+            found = both.select(*VERSION_KEY, F.least("kill_seq", "running", "carried").alias("kill_seq"))
+    return found
+
+
+def _newest_taken():
+    """A function that picks the versions that 'latest' requests take.
+
+    Rows come sorted by column, newest version first. Only the current column and the
+    number of its versions taken so far are held.
+    """
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        column, taken = None, 0
+        for batch in batches:
+            picked = []
+            for *own, asks in zip(batch["row_key"], batch["family"], batch["qualifier"], batch["asks"]):
+                if own != column:
+                    column, taken = own, 0
+                picked.append(taken < asks)
+                taken += picked[-1]
+            yield batch.loc[picked, ["row_key", "family", "qualifier", "ts"]]
+
+    return take
 
 
 def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -261,54 +295,26 @@ def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFram
     Every kind except 'latest' removes a fixed set of versions whenever it
     runs, so at the end a version is gone if any such request matches it
     (one anti join). 'latest' depends on the state: it removes the newest
-    version still there. A burst of q 'latest' requests on one column with no
-    removal of that column's versions in between sees one unchanged set of
-    live versions, so together the burst takes its q newest untaken ones.
-    Bursts are settled in rounds, round j taking every column's j-th burst;
-    each round is one set-based job, and the number of rounds is the largest
-    count of separate bursts on one column.
+    version still there. A column's 'latest' requests therefore take ever
+    older versions, and one falls to them if more such requests came before
+    its removal by another kind than there are newer versions taken.
+
+    The number of Spark jobs does not depend on the log. The final pass over
+    one column's versions is sequential, in constant memory, and sees only
+    columns that 'latest' requests name.
     """
-    spark = versions.sparkSession
     requests = _requests(requests)
     predicate = requests.where(F.col("kind") != "latest")
     latest = requests.where(F.col("kind") == "latest").select(*COLUMN, "seq")
     kept = _remove_matched(versions, predicate)
 
     touched = versions.join(latest.select(*COLUMN).distinct(), COLUMN, "left_semi")
-    checkpoint_dir(spark)
-    candidates = _kill_seq(touched, predicate).checkpoint()
-    # Removals of a column's versions split its 'latest' requests into bursts.
-    events = candidates.where(F.col("kill_seq").isNotNull()).select(*COLUMN, F.col("kill_seq").alias("seq")).distinct()
-    timeline = events.withColumn("__event", F.lit(1)).unionByName(latest.withColumn("__event", F.lit(0)))
-    before = Window.partitionBy(*COLUMN).orderBy("seq", F.desc("__event")).rowsBetween(Window.unboundedPreceding, 0)
-    timeline = timeline.withColumn("__burst", F.sum("__event").over(before))
-    bursts = (
-        timeline.where(F.col("__event") == 0)
-        .groupBy(*COLUMN, "__burst")
-        .agg(F.min("seq").alias("ask_seq"), F.count("*").alias("asks"))
-        .withColumn("round", F.dense_rank().over(Window.partitionBy(*COLUMN).orderBy("__burst")))
-        .checkpoint()
-    )
-    total = bursts.agg(F.max("round")).first()[0]
-    if not total:
-        return kept
-
-    taken = None
-    newest_first = Window.partitionBy(*COLUMN).orderBy(F.desc("ts"))
-    largest = {row["round"]: row["asks"] for row in bursts.groupBy("round").agg(F.max("asks").alias("asks")).collect()}
-    for j in range(1, total + 1):
-        ask = bursts.where(F.col("round") == j).select(*COLUMN, "ask_seq", "asks")
-        alive = candidates if taken is None else candidates.join(taken, VERSION_KEY, "left_anti")
-        live = alive.join(ask, COLUMN).where(F.col("kill_seq").isNull() | (F.col("kill_seq") > F.col("ask_seq")))
-        # The literal bound (this round's largest burst) lets each task keep only
-        # that many newest versions per column before the shuffle.
-        pick = (
-            live.withColumn("__n", F.row_number().over(newest_first))
-            .where((F.col("__n") <= F.lit(largest[j])) & (F.col("__n") <= F.col("asks")))
-            .select(*VERSION_KEY)
-        )
-        taken = pick if taken is None else taken.unionByName(pick)
-        taken = taken.checkpoint()
+    removed = _kill_seq(touched, predicate).withColumnRenamed("kill_seq", "seq").withColumn("value", F.lit(0))
+    both = removed.unionByName(latest.withColumn("value", F.lit(1)), allowMissingColumns=True)
+    counted = _running(both, COLUMN, [F.asc_nulls_last("seq"), F.asc("value")], F.sum).where("value = 0")
+    asked = counted.select(*VERSION_KEY, (F.col("running") + F.coalesce("carried", F.lit(0))).alias("asks")).where("asks > 0")
+    ordered = asked.repartition(*COLUMN).sortWithinPartitions(*COLUMN, F.desc("ts"))
+    taken = ordered.mapInPandas(_newest_taken(), versions.select(*VERSION_KEY).schema)
     return kept.join(taken, VERSION_KEY, "left_anti")
 
 

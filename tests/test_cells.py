@@ -134,6 +134,17 @@ def apply_sequentially(versions, requests):
     return alive
 
 
+def test_many_separate_bursts_on_one_column(spark):
+    versions = [("r", "f", "q", ts) for ts in range(1, 201)]
+    requests = []
+    for burst in range(50):
+        requests += [(3 * burst, "r", "f", "q", None, "latest"), (3 * burst + 1, "r", "f", "q", None, "latest")]
+        requests.append((3 * burst + 2, "r", "f", "q", 197 - 3 * burst if burst % 2 else burst, ("version", "column_upto")[burst % 2 == 0]))
+    cells = spark.createDataFrame([(*v, "x", 1) for v in versions], CELL_SCHEMA)
+    got = ops.apply_deletes_in_order(ops.put_versions(cells), spark.createDataFrame(requests, REQUEST_SCHEMA))
+    assert {(r.row_key, r.family, r.qualifier, r.ts) for r in got.collect()} == apply_sequentially(versions, requests)
+
+
 KINDS = ["latest", "latest", "latest", "version", "column", "column_upto", "family", "family_upto", "family_version", "row"]
 version = st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["f1", "f2"]), st.sampled_from(["q1", "q2"]), st.integers(1, 6))
 request = st.tuples(
