@@ -1,8 +1,10 @@
 """Remove repeated lines and sentences across a corpus.
 
-Every text is cut into units: its lines, and a long line's sentences. A unit is
-normalised and hashed; of all units with one digest, the earliest stays and the others
-become spans to remove, with their places in the original text.
+Every text is cut into its lines, and these into their sentences. A sentence with too few
+words is taken together with its neighbours, so that copied passages of short sentences
+are found too. Each such unit is normalised and hashed; of all units with one digest, the
+earliest stays and the others become spans to remove, with their places in the original
+text.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyframes.llm.storage import stored
@@ -20,33 +22,74 @@ from keyframes.llm.storage import stored
 #: Units of fewer words repeat by chance and always stay.
 LEAST_WORDS = 8
 
-_UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
+_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
 
 
 def units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of each unit with enough words, in code points.
+    """(start, end, digest) of each unit, in code points.
+
+    A unit is a sentence with enough words. From a shorter one, one unit goes on over the
+    sentences after it and one goes back over those before it, each until it has enough:
+    the first finds the sentence at the start of a copied passage, the second at its end.
 
     Lower case and single spaces make equal what differs only in those.
     """
-    for match in _UNIT.finditer(text):
-        words = match[0].lower().split()
-        if len(words) >= least_words:
+    sentences = []
+    for match in _SENTENCE.finditer(text):
+        if words := match[0].lower().split():
             start = match.start() + len(match[0]) - len(match[0].lstrip())
-            yield start, match.end(), xxhash.xxh3_128_digest(" ".join(words))
+            sentences.append((start, match.end(), len(words), " ".join(words)))
+    ranges = {}
+    for at, (_, _, count, _) in enumerate(sentences):
+        low = high = at
+        total = count
+        while total < least_words and high + 1 < len(sentences):
+            high += 1
+            total += sentences[high][2]
+        if total >= least_words:
+            ranges[at, high] = None
+        total = count
+        while total < least_words and low:
+            low -= 1
+            total += sentences[low][2]
+        if total >= least_words:
+            ranges[low, at] = None
+    for low, high in ranges:
+        words = " ".join([s[3] for s in sentences[low : high + 1]])
+        yield sentences[low][0], sentences[high][1], xxhash.xxh3_128_digest(words)
+
+
+def _merged(places: DataFrame) -> DataFrame:
+    """``places`` (id, start, end, first_id) with one row for each run of overlapping ones.
+
+    Places with one id and start are joined first, so an id has no more rows than its
+    longest text has characters, however many rows share it.
+    """
+    places = places.groupBy("id", "start").agg(F.max("end").alias("end"), F.min("first_id").alias("first_id"))
+    order = Window.partitionBy("id").orderBy("start")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    places = places.withColumn("begins", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+    places = places.withColumn("run", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = places.groupBy("id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_id", "start").alias("first_id")
+    )
+    return runs.drop("run")
 
 
 def find_repeats(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS
 ) -> DataFrame:
-    """One row per repeated unit that is to go: ``id_col``, ``start``, ``end``, ``first_id``.
+    """One row per repeated passage that is to go: ``id_col``, ``start``, ``end``, ``first_id``.
 
-    Offsets are code points of the original text, ends exclusive. The unit with the
-    smallest (id, start) stays; ``first_id`` is its document. Digests are counted in
-    partial sums, so a line may repeat in any number of documents.
+    Offsets are code points of the original text, ends exclusive. Of equal units, the one
+    with the smallest (id, start) stays, whole even where a text goes on repeating it.
+    Overlapping units that are to go make one passage; ``first_id`` is the document that
+    has the start of it first. Digests are counted in partial sums, so a line may repeat
+    in any number of documents.
 
     A null or empty text has no units. Repeated rows with one id hold the same places, so
-    their first copy's units stay in all of them. Rows without an id rank first. Other
-    columns are left out. An empty table gives no rows.
+    their first copy's units stay in all of them, and each place is listed once. Rows
+    without an id rank first. Other columns are left out. An empty table gives no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +107,9 @@ def find_repeats(
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     found = docs.select(id_col, text_col).mapInArrow(cut, f"id {id_type}, start long, end long, digest binary")
     found = stored(found, "units")
-    first = found.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    first = found.groupBy("digest").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
     first = first.where("n > 1").select("digest", "first")
-    later = found.join(first, "digest").where(~F.struct("id", "start").eqNullSafe(F.col("first")))
-    return later.select(F.col("id").alias(id_col), "start", "end", F.col("first.id").alias("first_id"))
+    later = found.join(first, "digest").where(~F.struct("id", "start", "end").eqNullSafe(F.col("first")))
+    begin = F.when(F.col("id") == F.col("first.id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
+    places = later.select("id", begin.alias("start"), "end", F.col("first.id").alias("first_id")).where("start < end")
+    return _merged(places).select(F.col("id").alias(id_col), "start", "end", "first_id")

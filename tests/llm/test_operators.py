@@ -100,6 +100,16 @@ def test_repeated_lines(spark, odd_texts):
     assert {(r.doc_id, r.first_id) for r in odd} >= {(7, 6)} and all(r.doc_id in (5, 7) for r in odd)
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    short = [" ".join(words(2000 + i, 3 + i % 3)) + "." for i in range(20)]
+    passage = " ".join(short[:9]) + "\n" + " ".join(short[9:])
+    own = [" ".join(words(2100 + i, 12)) + "." for i in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage}\n{own[3]}", "Ha ha. " * 40]
+    got = {(r.doc_id, r.start, r.end, r.first_id) for r in find_repeats(table(spark, texts)).collect()}
+    at = len(own[2]) + 1
+    assert got == {(1, at, at + len(passage), 0), (2, 27, 279, 2)}
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark, odd_texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
