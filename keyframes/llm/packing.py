@@ -22,6 +22,9 @@ from keyframes.llm.word_pieces import encoder
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 256
+#: Rows whose pieces are placed longest first. In much longer runs, the long pieces close
+#: bins before the short ones that would fill them arrive.
+RUN_ROWS = 1000
 
 PACKED = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
@@ -77,7 +80,7 @@ def pack_documents(
     ``definition`` is the JSON text of a tokenizers file. Each document is its ids and
     ``end_id``; only a document longer than ``capacity`` is cut, into pieces of
     ``capacity`` tokens and a shorter last one. Every task packs the rows that it
-    reads, longest first within a batch, with no shuffle.
+    reads, longest first within each run of ``RUN_ROWS`` rows, with no shuffle.
 
     A null text counts as empty and gives one piece holding ``end_id``. Repeated rows
     are packed once each, and a null id is kept. Other columns are left out. An empty
@@ -91,7 +94,7 @@ def pack_documents(
         end = np.array([end_id], "<u4").tobytes()
         bins = OpenBins(capacity, open_bins)
         first = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in (b.slice(at, RUN_ROWS) for b in batches for at in range(0, b.num_rows, RUN_ROWS)):
             pieces = []
             for row, text in enumerate(batch.column(1)):
                 ids = pieces_of.encode(text.as_py() or b"") + end

@@ -263,6 +263,14 @@ def test_packing_keeps_every_token(spark, odd_texts, definition):
     assert found == {i: [*ids_of(definition, t), 1] for i, t in enumerate(odd_texts)}
 
 
+def test_packing_many_documents_fills_the_sequences(spark, definition):
+    draw = random.Random(5)
+    texts = [" ".join(["a"] * min(int(draw.lognormvariate(4, 1)), 500)) for _ in range(12_000)]
+    packed = pack_documents(table(spark, texts).coalesce(1), definition, capacity=512)
+    total, sequences = packed.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert sequences <= 1.01 * total / 512
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(3)
     for share in (0.2, 0.5, 0.9):
