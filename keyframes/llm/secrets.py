@@ -32,7 +32,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(rb"(?=.*[0-9])(?=.*[A-Za-z])", re.DOTALL)
+_LETTER = re.compile(rb"[A-Za-z]")
 _KEYWORDS = (b"passw", b"secret", b"token", b"api")
 
 _ALPHABET = (string.digits + string.ascii_letters + "+/_=-").encode()
@@ -62,6 +62,14 @@ def _long_words(text: bytes, size: int) -> bytes:
     return b" ".join([w for w in text.split() if len(w) >= size])
 
 
+def _without(text: bytes, spans: list[tuple[int, int, int]]) -> bytes:
+    """``text`` with spaces in place of its ``spans``."""
+    rest = bytearray(text)
+    for start, end, _ in spans:
+        rest[start:end] = b" " * (end - start)
+    return bytes(rest)
+
+
 def _transitions(strings: bytes) -> np.ndarray:
     codes = _CODES[np.frombuffer(b" " + strings + b" ", np.uint8)]
     return np.bincount(codes[:-1] * _SIZE + codes[1:], minlength=_SIZE * _SIZE)
@@ -86,9 +94,7 @@ def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                         random.append(ASSIGN.match(text, start)[2])
                     elif not any(k == 0 and s <= start < e for s, e, k in spans):
                         random.append(text[start:end])
-                for start, end, _ in reversed(spans):
-                    text = text[:start] + b" " * (end - start) + text[end:]
-                ordinary.append(_long_words(text, 8))
+                ordinary.append(_long_words(_without(text, spans), 8))
             totals[0] += _transitions(b" ".join(random))
             totals[1] += _transitions(b" ".join(ordinary))
         label, cell = np.nonzero(totals)
@@ -127,8 +133,8 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", out_col: str = "sec
     """``docs`` with ``out_col``: an array of (start, end, kind) in code points.
 
     ``kind`` is ``assign``, ``access``, ``hex`` or ``random``; ends are exclusive, and
-    the order is by start and then kind. Random strings have 16 characters or more, with
-    letters and digits, and lie outside what the patterns find; other kinds may overlap.
+    the order is by start and then kind. Random strings have letters and 16 characters or
+    more. They lie outside what the patterns find, but may join it; other kinds may overlap.
 
     A null text counts as empty; an empty one has no secrets. Repeated rows each get
     theirs. A column named ``out_col`` is replaced and all others stay. An empty
@@ -144,14 +150,13 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", out_col: str = "sec
             text = value.as_py() or b""
             long_words = _long_words(text, 16)
             spans = pattern_spans(text, long_words)
-            if any(_MIXED.match(c) for c in _CANDIDATE.findall(long_words)):
-                patterns = list(spans)
-                for match in _CANDIDATE.finditer(text):
-                    start, end = match.span()
-                    if _MIXED.match(match[0]) and not any(s < end and start < e for s, e, _ in patterns):
-                        codes = _CODES[np.frombuffer(b" " + match[0], np.uint8)]
-                        if ratios.value[codes[:-1], codes[1:]].sum() >= threshold:
-                            spans.append((start, end, 3))
+            if _CANDIDATE.search(long_words):
+                for match in _CANDIDATE.finditer(_without(text, spans)):
+                    if not _LETTER.search(match[0]):
+                        continue
+                    codes = _CODES[np.frombuffer(b" " + match[0], np.uint8)]
+                    if ratios.value[codes[:-1], codes[1:]].sum() >= threshold:
+                        spans.append((*match.span(), 3))
                 spans.sort(key=lambda s: (s[0], s[2]))
             at = {b: len(text[:b].decode("utf-8", "replace")) for s in spans for b in s[:2]}
             out.append([{"start": at[s], "end": at[e], "kind": KINDS[k]} for s, e, k in spans])

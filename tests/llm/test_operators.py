@@ -63,6 +63,18 @@ def test_secrets(spark, odd_texts):
     assert found[10].text[at.start : at.end] == key
 
 
+def test_random_letters_and_keys_joined_to_others(spark):
+    # Made-up credentials and words.
+    letters, access, key = "qZrLxVobTnKwEyHdRjUc", "AKIA" + "Q1" * 8, "kz8Zr2LxV0bTn5KwE7yHdPq3"
+    draw = random.Random(6)
+    plain = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(8, 24))) for _ in range(3000)]
+    ordinary = " ".join([*plain, *(w.capitalize() for w in plain), *(w.upper() for w in plain)])
+    docs = table(spark, [f"a {letters} b", f"{access}/{key}", f"{key}/{access}", ordinary, "-" * 40 + " " + "12" * 10])
+    rows = find_secrets(docs).orderBy("doc_id").collect()
+    got = [[(s.kind, r.text[s.start : s.end].strip("/")) for s in r.secrets] for r in rows]
+    assert got == [[("random", letters)], [("access", access), ("random", key)], [("random", key), ("access", access)], [], []]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=12), min_size=1, max_size=6))
 def test_fm_index_finds_every_occurrence(segments):
