@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyframes.llm.storage import stored
+from keyframes.llm.spans import replace_spans
+from keyframes.llm.storage import numbered, stored
 
 #: Units of fewer words repeat by chance and always stay.
 LEAST_WORDS = 8
@@ -113,3 +114,32 @@ def find_repeats(
     begin = F.when(F.col("id") == F.col("first.id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
     places = later.select("id", begin.alias("start"), "end", F.col("first.id").alias("first_id")).where("start < end")
     return _merged(places).select(F.col("id").alias(id_col), "start", "end", "first_id")
+
+
+def remove_repeats(
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    out_col: str = "removed",
+    least_words: int = LEAST_WORDS,
+) -> DataFrame:
+    """``docs`` without their repeated passages, and ``out_col`` with the places of these.
+
+    ``out_col`` is an array of (start, end) in code points of the original text, in order
+    and empty where nothing went. The passages are those of ``find_repeats``, but every
+    row counts as a document of its own: of repeated rows, the first keeps its text, and
+    rows that share an id or have none each lose their own repeats.
+
+    A null text stays null. A column named ``out_col`` is replaced and all others stay.
+    An empty table gives an empty result.
+    """
+    columns = [c for c in docs.columns if c != out_col]
+    rows = numbered(docs.select(columns), "_row")
+    keyed = rows.select(F.struct(F.col(id_col).alias("id"), F.col("_row").alias("row")).alias("_key"), text_col)
+    places = find_repeats(keyed, id_col="_key", text_col=text_col, least_words=least_words)
+    places = places.groupBy(F.col("_key.row").alias("_row")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_places"))
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    found = rows.join(places, "_row", "left").withColumn(out_col, F.coalesce("_places", none))
+    cleaned = replace_spans(F.col(text_col), F.col(out_col)).alias(text_col)
+    return found.select(*[cleaned if c == text_col else F.col(c) for c in columns], out_col)

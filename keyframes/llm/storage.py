@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyframes.session import checkpoint_dir, run_id
 
@@ -17,3 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{name}-{run_id()}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a number for each row in ``column``, stored so that no later step draws others."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")

@@ -18,7 +18,7 @@ from keyframes.llm.near_duplicates import components, group_near_duplicates, sig
 from keyframes.llm.packing import OpenBins, pack_documents
 from keyframes.llm.quality import AttentionModel, passage_features, score_quality, train_quality_model
 from keyframes.llm.queries import UNIGRAM_PIECES, WORD_PIECES, tokenizer_file
-from keyframes.llm.repeated_lines import find_repeats
+from keyframes.llm.repeated_lines import find_repeats, remove_repeats
 from keyframes.llm.secrets import find_secrets
 from keyframes.llm.sharding import assign_shards, cut_evenly, plan_shards
 from keyframes.llm.spans import replace_spans
@@ -122,6 +122,25 @@ def test_repeated_passages_of_short_sentences(spark):
     assert got == {(1, at, at + len(passage), 0), (2, 27, 279, 2)}
 
 
+def test_repeats_are_removed_from_each_row(spark, odd_texts):
+    shared, own = " ".join(words(3, 30)), [" ".join(words(2200 + i, 12)) for i in range(4)]
+    texts = [f"{own[0]}\n{shared}", f"{own[1]}\n{shared}\nend", f"{shared}\n{own[2]}", f"{own[3]}\n{shared}", own[3], None, "é"]
+    docs = table(spark, texts, [1, 2, 2, None, None, 5, 6]).withColumn("removed", F.lit("old"))
+    rows = remove_repeats(docs).collect()
+    got = {(r.doc_id, r.text, tuple((s.start, s.end) for s in r.removed), r.n_chars) for r in rows}
+    sizes = [None if t is None else len(t) for t in texts]
+    size, at = len(shared), [len(o) + 1 for o in own]
+    assert len(rows) == 7 and got == {
+        (None, texts[3], (), sizes[3]),
+        (None, "", ((0, len(own[3])),), sizes[4]),
+        (1, f"{own[0]}\n", ((at[0], at[0] + size),), sizes[0]),
+        (2, f"{own[1]}\n\nend", ((at[1], at[1] + size),), sizes[1]),
+        (2, f"\n{own[2]}", ((0, size),), sizes[2]),
+        (5, None, (), None),
+        (6, "é", (), 1),
+    }
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark, odd_texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -336,6 +355,7 @@ def test_empty_tables(spark, definition, tmp_path):
         find_secrets(empty),
         find_benchmark_passages(empty, empty.withColumnRenamed("doc_id", "item_id")),
         find_repeats(empty),
+        remove_repeats(empty),
         count_tokens(empty, pieces),
         assign_shards(empty, F.lit(1)),
         score_quality(empty, AttentionModel()),
@@ -344,5 +364,5 @@ def test_empty_tables(spark, definition, tmp_path):
         pack_documents(empty, definition),
         group_near_duplicates(empty),
     ]
-    assert [r.count() for r in results] == [0] * 10
+    assert [r.count() for r in results] == [0] * 11
     assert os.path.isdir(tmp_path / "files")
