@@ -8,7 +8,7 @@ documents in key order:
 * ``keys`` and ``ends``: each record's key and the end of its ids in the payload,
 * ``levels``, ``prints`` and ``records``: a minimal perfect hash over the keys. It
   maps a key to one slot; the slot holds the key's 32-bit fingerprint, which tells
-  keys that were never stored from stored ones, and the key's first record.
+  keys that were never stored from stored ones, and the key's first record in the block.
 
 Spark's committer writes the files, so a lost task leaves no partial block.
 """
@@ -96,7 +96,7 @@ class Block:
         self._records = np.frombuffer(row["records"], "<i8")
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The first record of each key, -1 for a key that is not stored."""
+        """The first record of each key in this block, -1 for a key that is not stored."""
         slots = self._hash.slots(keys)
         if not len(self._prints):
             return slots
@@ -152,8 +152,8 @@ def write_token_files(
 
     ``path`` must not exist yet. ``definition`` is the JSON text of a tokenizers file.
     A null text counts as empty and stores ``end_id`` alone. Rows with one key are
-    stored one after the other; rows without a key come first and are read only in
-    order. Other columns are left out. An empty table gives an empty file set.
+    stored one after the other, in several blocks if need be; rows without a key come
+    first and are read only in order. Other columns are left out. An empty table gives an empty file set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -172,7 +172,7 @@ def write_token_files(
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = pieces_of.encode(text.as_py() or b"") + end
-                if held and held + len(ids) // 4 > block_tokens and key != keys[-1]:
+                if held and held + len(ids) // 4 > block_tokens:
                     yield pa.RecordBatch.from_pylist([_block(shard, number, start, keys, texts, width)], schema)
                     number, start, keys, texts, held = number + 1, start + held, [], [], 0
                 keys.append(key)

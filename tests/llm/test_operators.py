@@ -235,6 +235,19 @@ def test_token_files_round_trip(spark, odd_texts, definition, tmp_path):
     assert sorted(r.key for r in fetched) == [-4, 9, 9]
 
 
+def test_records_of_one_key_run_on_into_further_blocks(spark, definition, tmp_path):
+    path, ids = str(tmp_path / "files"), [None] * 70 + [7] * 80 + [8]
+    texts = [" ".join(words(s, 5)) for s in range(len(ids))]
+    write_token_files(table(spark, texts, ids), path, definition, block_tokens=200)
+    assert spark.read.parquet(path).agg(F.max("n_tokens")).first()[0] <= 200
+    want = Counter((i, tuple([*ids_of(definition, t), 2])) for i, t in zip(ids, texts))
+    held = lambda rows: Counter((r.key, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in rows)
+    rows = read_token_files(spark, path).orderBy("start").collect()
+    assert held(rows) == want and [r.key for r in rows] == ids
+    assert [r.start for r in rows] == np.cumsum([0, *(len(r.ids) // 4 for r in rows[:-1])]).tolist()
+    assert held(fetch_documents(spark, path, [7]).collect()) == Counter({k: n for k, n in want.items() if k[0] == 7})
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.sets(st.integers(-(2**63), 2**63 - 1), max_size=300))
 def test_perfect_hash_is_minimal(keys):
