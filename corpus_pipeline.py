@@ -16,7 +16,7 @@ from keyframes.llm.quality import score_quality
 from keyframes.llm.queries import LEAST_QUALITY, WORD_PIECES, quality_model, tokenizer_file
 from keyframes.llm.secrets import find_secrets
 from keyframes.llm.spans import replace_spans
-from keyframes.llm.storage import stored
+from keyframes.llm.storage import numbered, stored
 from keyframes.llm.word_pieces import read_definition
 
 SECRET_MARK = "[secret]"
@@ -46,12 +46,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Of rows that share that id, one stays. A row without an id stays only if its whole
+    group has none.
     """
-    ids = group_near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return docs.join(ids.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    row, key = _unused(docs, "row"), _unused(docs, "key")
+    rows = numbered(docs, row)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    groups = group_near_duplicates(rows.select(rank.alias(key), "text"), id_col=key)
+    gone = groups.where("NOT kept").select(F.col(key)["row"].alias(row))
+    return rows.join(gone, row, "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

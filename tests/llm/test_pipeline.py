@@ -53,3 +53,11 @@ def test_empty_documents(spark, folder, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     for _, stage in pipeline.STAGES:
         assert stage(spark, empty, folder[0]).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark, folder):
+    text, other, last = (" ".join(words(s, 60)) for s in (1, 2, 3))
+    ids = [4, 4, 9, None, None, None, 7, None, None]
+    docs = table(spark, [text] * 4 + [other] * 2 + [last, None, None], ids)
+    kept = pipeline.drop_near_duplicates(spark, docs, folder[0]).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == sorted([("", None), ("", None), (text, 4), (other, None), (last, 7)])
