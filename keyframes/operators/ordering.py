@@ -4,13 +4,17 @@ A global ``row_number()`` window with no partition sends every row to a single
 task. Instead the rows are range-partitioned and sorted by the key; each task
 numbers its own rows, and a per-partition row count (one row per partition,
 a bound fixed by the partition count) gives each partition its offset.
+
+Running aggregates work alike: a key's rows may lie in many ranges, each aggregated
+by its own task, with what came before it carried on from range to range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyframes.session import checkpoint_dir
@@ -44,3 +48,54 @@ def with_position(df: DataFrame, key: Sequence[str], name: str = "position", par
     numbered = ids.join(F.broadcast(offsets), "__part")
     position = (F.col("__offset") + F.col("__local") + 1).alias(name)
     return numbered.select(position, *df.columns)
+
+
+# How two results over neighbouring ranges become one over both; NULLs are passed over.
+_COMBINED = {
+    "sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
+
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` cut into ranges of key and order, so that a key with very many rows is spread over tasks.
+
+    Rows of equal key and order share a range. The ranges are written once, for a second
+    evaluation could cut them elsewhere. ``__range`` numbers them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*keys, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
+
+
+def running(
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    values: Mapping[str, tuple[str, Column]],
+    wholes: Mapping[str, tuple[str, Column]] | None = None,
+) -> DataFrame:
+    """Add running aggregates over each key's rows in order, for rows from ``in_ranges``.
+
+    ``values`` names the new columns, each ``(kind, column)`` with kind ``sum``, ``min`` or
+    ``max``, over the key's rows up to and including the row itself. ``wholes`` are the same
+    over all of the key's rows. Every range is aggregated by itself; one row for each key and
+    range then carries the results of earlier ranges on. NULL keys form a group.
+    """
+    wholes = wholes or {}
+    every = {**values, **wholes}
+    group = [*keys, "__range"]
+    partial = ranged.groupBy(*group).agg(*(_COMBINED[kind][0](column).alias(name) for name, (kind, column) in every.items()))
+    across = Window.partitionBy(*keys)
+    earlier = across.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = partial.select(
+        *(F.col(c).alias(f"__{c}") for c in group),
+        *(_COMBINED[kind][0](name).over(earlier).alias(f"__{name}") for name, (kind, _) in values.items()),
+        *(_COMBINED[kind][0](name).over(across).alias(name) for name, (kind, _) in wholes.items()),
+    )
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own = ranged.select("*", *(_COMBINED[kind][0](column).over(so_far).alias(name) for name, (kind, column) in values.items()))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys), F.col("__range") == F.col("____range"))
+    combined = {name: _COMBINED[kind][1](F.col(name), F.col(f"__{name}")) for name, (kind, _) in values.items()}
+    dropped = [f"__{c}" for c in [*group, *values]]
+    return own.join(carried, same).withColumns(combined).drop(*dropped)
