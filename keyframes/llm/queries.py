@@ -20,12 +20,15 @@ from keyframes.llm.secrets import KINDS, find_secrets
 from keyframes.llm.sharding import assign_shards
 from keyframes.llm.token_counts import count_tokens, read_pieces
 from keyframes.llm.token_files import read_token_files, write_token_files
+from keyframes.llm.toxicity import score_toxicity, train_toxicity_model
 from keyframes.llm.word_pieces import read_definition
 from keyframes.session import checkpoint_dir, run_id
 
 WORD_PIECES, UNIGRAM_PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
 #: Documents that score less are rejected.
 LEAST_QUALITY = 0.3
+#: Documents that score as much are taken as toxic.
+LEAST_TOXICITY = 0.3
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -110,6 +113,15 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", accepted)
 
 
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from labels outside a held-out quarter of the ids."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    kept_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~kept_back))
+    toxic = (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", kept_back.alias("held_out"), "score", toxic)
+
+
 def token_file_contents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's token ids to binary files and describe what those files hold."""
     path = f"{checkpoint_dir(spark)}/token-files-{run_id()}"

@@ -42,16 +42,33 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def hashed_words(buffer: bytes, breaks: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of a buffer."""
+def _word_sums(buffer: bytes, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, the running sums over all bytes and the powers that undo a start."""
     data = np.frombuffer(buffer, np.uint8)
     edges = np.diff(np.concatenate([[True], breaks[data], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     power, inverse = _powers(len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * power[: len(data)])])
+    return starts, ends, sums, inverse
+
+
+def hashed_words(buffer: bytes, breaks: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of a buffer."""
+    starts, ends, sums, inverse = _word_sums(buffer, breaks)
     return starts, mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def hashed_beginnings(buffer: bytes, lengths: Iterable[int], breaks: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of all words and of their first ``lengths`` bytes where a word is that long."""
+    starts, ends, sums, inverse = _word_sums(buffer, breaks)
+    places, found = [starts], [mixed((sums[ends] - sums[starts]) * inverse[starts])]
+    for length in lengths:
+        own = starts[ends - starts >= length]
+        places.append(own)
+        found.append(mixed((sums[own + length] - sums[own]) * inverse[own] + np.uint64(length)))
+    return np.concatenate(places), np.concatenate(found)
+
+
 def slices(text: bytes) -> Iterator[bytes]:
     """A long text in slices that end between words."""
     at = 0
