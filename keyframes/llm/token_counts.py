@@ -7,6 +7,7 @@ dynamic programming keeps only the best score and its number of pieces at each p
 from __future__ import annotations
 
 import math
+import re
 
 import ahocorasick
 import pyarrow as pa
@@ -19,6 +20,15 @@ MAX_WORDS = 800_000
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# Python also splits at the separators \x1c to \x1f, which are no white space in Unicode.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_WORDS = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def split_words(text: str) -> list[str]:
+    """The parts of a text between Unicode white space."""
+    return _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
+
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
     """The ordinary pieces of a sentencepiece model with their scores."""
@@ -42,6 +52,11 @@ class Viterbi(dict):
         self._unknown = min((s for _, s in pieces), default=0.0) - _UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> tuple[float, int]:
+        if _SPACE in word:
+            # A literal space sign starts a word as white space does.
+            parts = [self[part] for part in word.removeprefix(_SPACE).split(_SPACE)]
+            self[word] = sum(score for score, _ in parts), sum(count for _, count in parts)
+            return self[word]
         text = _SPACE + word
         scores, counts = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
         done = 0
@@ -87,7 +102,7 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], *, text_col:
             _COUNTERS[key] = Viterbi(shared.value)
         best, out = _COUNTERS[key].__getitem__, []
         for text in texts:
-            found = [best(w) for w in (text.as_py() or "").split()]
+            found = [best(w) for w in split_words(text.as_py() or "")]
             out.append((len(found), sum([f[1] for f in found]), float(sum([f[0] for f in found]))))
         words, tokens, scores = zip(*out) if out else ((), (), ())
         arrays = [pa.array(words, pa.int64()), pa.array(tokens, pa.int64()), pa.array(scores, pa.float64())]

@@ -81,7 +81,7 @@ def count_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         totals = np.zeros(_SIZE**3, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                codes = _codes("  ".join(t.as_py() or "" for t in batch.column(0)[at : at + 500]).lower())
+                codes = _codes("  ".join(["", *(t.as_py() or "" for t in batch.column(0)[at : at + 500]), ""]).lower())
                 # White space and marks between words count once.
                 codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
                 totals += np.bincount((codes[:-2] * _SIZE + codes[1:-1]) * _SIZE + codes[2:], minlength=len(totals))

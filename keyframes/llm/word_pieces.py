@@ -18,8 +18,8 @@ MAX_WORDS = 400_000
 
 # A full stop or comma between a letter or digit and white space is a token of its
 # own, so a space before it changes no id and leaves fewer distinct words. That does
-# not hold after other punctuation or after characters beyond the Latin-1 letters.
-_KEEP_STOPS = re.compile(rb"[!-/:-@\[-`{-~][.,]|[\xc2\xc4-\xff]|\xc3[\x97\xb7]")
+# not hold after control characters, other punctuation or characters beyond the Latin-1 letters.
+_KEEP_STOPS = re.compile(rb"[\x00-\x08\x0e-\x1f!-/:-@\[-`{-\x7f][.,]|[\xc2\xc4-\xff]|\xc3[\x97\xb7]")
 _LAST_LATIN = "ɏ"
 
 

@@ -22,7 +22,7 @@ from keyframes.llm.repeated_lines import find_repeats, remove_repeats
 from keyframes.llm.secrets import find_secrets
 from keyframes.llm.sharding import assign_shards, cut_evenly, plan_shards
 from keyframes.llm.spans import replace_spans
-from keyframes.llm.token_counts import Viterbi, count_tokens, read_pieces
+from keyframes.llm.token_counts import Viterbi, count_tokens, read_pieces, split_words
 from keyframes.llm.token_files import PerfectHash, fetch_documents, read_token_files, write_token_files
 from keyframes.llm.word_hashes import shingle_sets
 from keyframes.llm.word_pieces import WordPieces, read_definition
@@ -42,7 +42,7 @@ def ids_of(definition, text):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(st.sampled_from("aAbs .,!'\n\t<|>≠é́ß漢🙂…×K1"), max_size=30))
+@given(st.text(st.sampled_from([*map(chr, range(128)), *"aAbs  ..,,\n≠é́ß漢🙂…×K▁"]), max_size=30))
 def test_word_by_word_ids_equal_the_librarys(text):
     definition = read_definition(tokenizer_file(WORD_PIECES))
     packed = WordPieces(definition).encode(text.encode()) if text else b""
@@ -141,13 +141,27 @@ def test_repeats_are_removed_from_each_row(spark, odd_texts):
     }
 
 
-def test_token_counts_equal_a_unigram_tokenizer(spark, odd_texts):
+def unigram_library(pieces):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
-    pieces = read_pieces(tokenizer_file(UNIGRAM_PIECES))
     vocabulary = [("<unk>", 0.0), *pieces, *((f"<0x{b:02X}>", -1e9) for b in range(256))]
     library = Tokenizer(models.Unigram(vocabulary, 0, byte_fallback=True))
     library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
+    return library
+
+
+def test_counts_of_random_texts_equal_the_librarys():
+    pieces = read_pieces(tokenizer_file(UNIGRAM_PIECES))
+    library, counter, draw = unigram_library(pieces), Viterbi(pieces), random.Random(3)
+    signs = [*map(chr, range(128)), *"▁▁▁   aeiou\x85\xa0\u2003é漢"]
+    for _ in range(3000):
+        text = "".join(draw.choices(signs, k=draw.randint(0, 20)))
+        assert sum(counter[w][1] for w in split_words(text)) == len(library.encode(text).ids), repr(text)
+
+
+def test_token_counts_equal_a_unigram_tokenizer(spark, odd_texts):
+    pieces = read_pieces(tokenizer_file(UNIGRAM_PIECES))
+    library = unigram_library(pieces)
     texts = [t if t is None or len(t) < 9999 else t[:9999] for t in odd_texts]
     got = count_tokens(table(spark, texts), pieces).orderBy("doc_id").collect()
     assert [r.tokens.n_tokens for r in got] == [len(library.encode(t or "").ids) for t in texts]
