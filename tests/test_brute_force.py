@@ -62,8 +62,16 @@ def test_daily_stream_counts_whole_first_batch(spark, data_dir):
     # The table arrives as one batch; the watermark only moves after it, so no row is late yet.
     want = dict(
         duck(data_dir).execute(
-            "SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m-%d'), count(*) FROM movie_ratings GROUP BY 1"
+            "SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m-%d'), count(DISTINCT line_no) "
+            "FROM movie_ratings GROUP BY 1"
         ).fetchall()
     )
     got = {r.day: r.ratings for r in stream_daily_rating_counts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_daily_stream_counts_do_not_depend_on_the_number_of_files(spark, small_dir, tmp_path):
+    ratings = spark.read.parquet(f"{small_dir}/movie_ratings.parquet")
+    ratings.repartition(600).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    counts = [sorted(map(tuple, stream_daily_rating_counts(spark, d).collect())) for d in (small_dir, str(tmp_path))]
+    assert counts[0] == counts[1]
