@@ -4,7 +4,7 @@
         --output /data/out/movie_rating_stats
 
 The job is named ``<module>.<function>`` with the module taken from
-``keyframes.plans`` (``movies``, ``cells``, ``loads``, ``notes``, ``accounts``)
+``keyframes.plans`` (``movies``, ``cells``, ``loads``, ``notes``, ``accounts``, ``viewers``)
 or ``streams`` for ``keyframes.streaming.jobs``. Its result is written as
 Parquet to ``--output``, or a sample is printed when no output is given.
 """
@@ -20,6 +20,7 @@ _MODULES = {
     "loads": "keyframes.plans.loads",
     "notes": "keyframes.plans.notes",
     "accounts": "keyframes.plans.accounts",
+    "viewers": "keyframes.plans.viewers",
     "streams": "keyframes.streaming.jobs",
 }
 

@@ -109,7 +109,7 @@ def numbered_versions(
         ranked = ranked.where(condition)
     last = F.max(F.struct(F.col("seq"), F.col("value"))).alias("__last")
     return ranked.groupBy(*VERSION_KEY, "version").agg(last).select(
-        *VERSION_KEY, F.col("__last.value").alias("value"), F.col("version").cast("int").alias("version")
+        *VERSION_KEY, "__last.value", "__last.seq", F.col("version").cast("int").alias("version")
     )
 
 
@@ -142,14 +142,17 @@ def compact_history(
     default_limit: int = DEFAULT_FAMILY_LIMIT,
     write_time: int = DEFAULT_WRITE_TIME,
     partitions: int | None = None,
+    keep_seq: bool = False,
 ) -> DataFrame:
     """The history without overwritten or surplus versions, clustered for rewriting.
 
     Rows come out range-partitioned by column and sorted newest first within
     each column, ready to replace the table as a whole. Running it on its own
-    output changes nothing.
+    output changes nothing. With ``keep_seq`` rows have the columns of ``put_versions``.
     """
-    kept = retain_versions(cells, limits, default_limit, write_time)
+    limits = DEFAULT_RETENTION if limits is None else limits
+    kept = numbered_versions(cells, None, write_time, family_limits=limits, default_limit=default_limit)
+    kept = kept.select(*VERSION_KEY, "value", *(["seq"] if keep_seq else []))
     ranged = kept.repartitionByRange(partitions, *COLUMN) if partitions else kept.repartitionByRange(*COLUMN)
     return ranged.sortWithinPartitions(*COLUMN, F.col("ts").desc())
 

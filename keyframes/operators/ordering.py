@@ -74,12 +74,14 @@ def running(
     order: Sequence[Column],
     values: Mapping[str, tuple[str, Column]],
     wholes: Mapping[str, tuple[str, Column]] | None = None,
+    *,
+    own_row: bool = True,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in order, for rows from ``in_ranges``.
 
     ``values`` names the new columns, each ``(kind, column)`` with kind ``sum``, ``min`` or
-    ``max``, over the key's rows up to and including the row itself. ``wholes`` are the same
-    over all of the key's rows. Every range is aggregated by itself; one row for each key and
+    ``max``, over the key's rows up to and including the row itself, or without it if
+    ``own_row`` is false. ``wholes`` are the same over all of the key's rows. Every range is aggregated by itself; one row for each key and
     range then carries the results of earlier ranges on. NULL keys form a group.
     """
     wholes = wholes or {}
@@ -93,7 +95,7 @@ def running(
         *(_COMBINED[kind][0](name).over(earlier).alias(f"__{name}") for name, (kind, _) in values.items()),
         *(_COMBINED[kind][0](name).over(across).alias(name) for name, (kind, _) in wholes.items()),
     )
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
     own = ranged.select("*", *(_COMBINED[kind][0](column).over(so_far).alias(name) for name, (kind, column) in values.items()))
     same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys), F.col("__range") == F.col("____range"))
     combined = {name: _COMBINED[kind][1](F.col(name), F.col(f"__{name}")) for name, (kind, _) in values.items()}

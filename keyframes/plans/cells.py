@@ -87,7 +87,7 @@ SELECT row_key, family, qualifier, ts, value, version FROM ({NUMBERED_SQL}) WHER
 
 def scan_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 10 versions of every column of every row, numbered newest first."""
-    return ops.numbered_versions(_cells(spark, data_dir), SCAN_VERSIONS)
+    return ops.numbered_versions(_cells(spark, data_dir), SCAN_VERSIONS).drop("seq")
 
 
 RETAIN_VERSIONS_SQL = f"""
@@ -106,8 +106,23 @@ COMPACT_HISTORY_SQL = RETAIN_VERSIONS_SQL
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rewritten without overwritten or surplus versions, replacing table profile_history."""
-    compacted = ops.compact_history(_cells(spark, data_dir))
-    return save_table(compacted, "profile_history")
+    # With the columns that put_versions stores, one catalog change replaces the table.
+    compacted = ops.compact_history(_cells(spark, data_dir), keep_seq=True)
+    return save_table(compacted, "profile_history").select(*VERSION_COLUMNS)
+
+
+COPY_MATCHING_CELLS_SQL = f"""
+WITH latest AS (SELECT * FROM ({LATEST_CELLS_SQL}) WHERE family = 'info')
+SELECT * FROM latest WHERE row_key IN (SELECT row_key FROM latest WHERE qualifier = 'lang' AND contains(value, 'de'))
+"""
+
+
+def copy_matching_cells(
+    spark: SparkSession, data_dir: str, family: str = "info", qualifier: str = "lang", needle: str = "de"
+) -> DataFrame:
+    """The newest ``family`` cells of rows whose ``qualifier`` contains ``needle``, copied into table profile_cells_matching."""
+    latest = ops.latest_cells(_cells(spark, data_dir).where(F.col("family") == family))
+    return save_table(ops.copy_matching_rows(latest, family, qualifier, needle), "profile_cells_matching")
 
 
 ROWS_TO_CELLS_SQL = """
