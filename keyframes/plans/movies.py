@@ -449,6 +449,15 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_pairs(model, asked)
 
 
+CURRENT_MOVIE_DATA_SQL = f"""
+WITH a AS (SELECT movie_id, count(*)::BIGINT AS ratings, avg(rating) AS average FROM ({CURRENT_RATINGS_SQL})
+           WHERE rating IS NOT NULL GROUP BY movie_id)
+SELECT coalesce(c.movie_id, a.movie_id) AS movie_id, title, CASE WHEN c.movie_id IS NOT NULL THEN coalesce(genres, '') END AS genres,
+       coalesce(ratings, 0) AS ratings, average
+FROM movie_catalog c FULL JOIN a ON c.movie_id = a.movie_id
+"""
+
+
 TOP_RATED_MOVIES_BY_GENRE_SQL = f"""
 WITH kept AS ({KEYED_RATINGS_SQL}),
 toks AS ({GENRE_TOKENS_SQL}),

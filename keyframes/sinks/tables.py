@@ -12,6 +12,7 @@ last folder in name order is the newest.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,21 @@ def table_folder(spark: SparkSession, name: str, database: str = DEFAULT_DATABAS
     return f"{warehouse_dir(spark)}/{database}.db/{name}/v-{version or run_id()}"
 
 
-def save_table(
+@dataclass
+class Staged:
+    """A finished table that readers of ``target`` do not see yet."""
+
+    table: str
+    target: str
+    folder: str
+
+
+def save_table(df: DataFrame, name: str, **options) -> DataFrame:
+    """Create or replace table ``name`` with the rows of ``df`` and read it back; options as for ``stage_table``."""
+    return publish_tables([stage_table(df, name, **options)])[0]
+
+
+def stage_table(
     df: DataFrame,
     name: str,
     *,
@@ -32,8 +47,8 @@ def save_table(
     bucket_by: Sequence[str] | None = None,
     buckets: int | None = None,
     sort_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Create or replace table ``database.name`` with the rows of ``df`` and read it back.
+) -> Staged:
+    """Write the rows of ``df`` for table ``database.name`` without changing it.
 
     ``compression`` is the Parquet codec: zstd by default (gzip's size at about a
     quarter of its write time here); ``"gzip"`` and the others Parquet supports
@@ -46,26 +61,32 @@ def save_table(
     spark = df.sparkSession
     ensure_database(spark, database)
     version = run_id()
-    staging = f"`{database}`.`{name}__{version}`"
-    target = f"`{database}`.`{name}`"
+    staged = Staged(f"`{database}`.`{name}__{version}`", f"`{database}`.`{name}`", table_folder(spark, name, database, version))
     key = list(bucket_by or [])
     rows = df
     if buckets:
         rows = df.repartitionByRange(F.pmod(F.hash(*key), F.lit(buckets)), *(sort_by or key))
-    writer = rows.write.format("parquet").option("compression", compression)
-    writer = writer.option("path", table_folder(spark, name, database, version))
+    writer = rows.write.format("parquet").option("compression", compression).option("path", staged.folder)
     if buckets:
         writer = writer.bucketBy(buckets, *key).sortBy(*(sort_by or key))
-    writer.mode("errorifexists").saveAsTable(staging)
-    if spark.catalog.tableExists(target) and _definition(spark, target) == _definition(spark, staging):
-        folder = table_folder(spark, name, database, version)
-        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(target)
-        spark.sql(f"DROP TABLE {staging}")  # an external table: its files stay
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-    return spark.table(target)
+    writer.mode("errorifexists").saveAsTable(staged.table)
+    return staged
+
+
+def publish_tables(staged: Sequence[Staged]) -> list[DataFrame]:
+    """Point each target table at its staged rows, one catalog change after the other."""
+    tables = []
+    for own in staged:
+        spark = SparkSession.active()
+        if spark.catalog.tableExists(own.target) and _definition(spark, own.target) == _definition(spark, own.table):
+            spark.sql(f"ALTER TABLE {own.target} SET LOCATION '{own.folder}'")
+            spark.catalog.refreshTable(own.target)
+            spark.sql(f"DROP TABLE {own.table}")  # an external table: its files stay
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {own.target}")
+            spark.sql(f"ALTER TABLE {own.table} RENAME TO {own.target}")
+        tables.append(spark.table(own.target))
+    return tables
 
 
 def _definition(spark: SparkSession, table: str) -> tuple:

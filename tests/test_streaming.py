@@ -192,3 +192,33 @@ def test_a_stopped_job_goes_on_under_its_run_name(spark, small_dir, tmp_path, mo
     got = jobs.stream_current_ratings(spark, str(tmp_path), run=run, files_per_batch=1)
     assert seen == [0, 1, 1, 2]
     assert canonical(got.collect()) == canonical(current_ratings(ratings).collect())
+
+
+def test_movie_data_after_every_batch_and_a_restart(spark, small_dir, tmp_path):
+    # Re-ratings, withdrawn ratings and redelivered lines come in several batches; movies come last.
+    rows = [(1, 7, 4.0, 1), (2, 7, 2.0, 2), (1, 7, None, 5), (3, 8, 5.0, 3)], [(1, 7, 1.0, 9), (2, 7, 2.0, 2), (3, 8, 3.0, 4)]
+    rows += ([(1, 7, None, 5), (2, 7, None, 12), (3, 9, 0.5, 13)],)
+    schema = "user_id long, movie_id long, rating double, line_no long"
+    catalog = "movie_id long, title string, genres string"
+    seen: list[tuple] = []
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "movies").mkdir()
+    for number, batch in enumerate(rows):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "ratings"))
+        if number == 2:
+            movies = spark.createDataFrame([(7, "Made-up title", None), (10, None, "Drama")], catalog)
+            movies.coalesce(1).write.mode("append").parquet(str(tmp_path / "movies"))
+        seen += batch
+        streams = [jobs.parquet_stream(spark, str(tmp_path / n), s, 1) for n, s in (("movies", catalog), ("ratings", schema))]
+        output = jobs.maintain_movie_data(*streams, str(tmp_path / "out"), str(tmp_path / "checkpoint"), compact_every=2)
+        last = {}
+        for user, movie, rating, _ in sorted(seen, key=lambda r: r[3]):
+            last[user, movie] = rating
+        want = {}
+        for (_, movie), rating in last.items():
+            if rating is not None:
+                want.setdefault(movie, []).append(rating)
+        got = {r.movie_id: (r.ratings, r.average) for r in jobs.read_movie_data(spark, output).collect()}
+        assert {m: v for m, v in got.items() if v[0]} == {m: (len(v), sum(v) / len(v)) for m, v in want.items()}
+    found = {r.movie_id: (r.title, r.genres) for r in jobs.read_movie_data(spark, output).collect()}
+    assert found == {7: ("Made-up title", ""), 8: (None, None), 9: (None, None), 10: (None, "Drama")}
