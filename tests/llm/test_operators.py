@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -393,3 +394,33 @@ def test_empty_tables(spark, definition, tmp_path):
     ]
     assert [r.count() for r in results] == [0] * 11
     assert os.path.isdir(tmp_path / "files")
+
+
+def test_names_paths_and_dates_are_no_secrets(spark):
+    import asyncio
+    import http.client
+    import os
+    import unittest.mock
+
+    modules = (asyncio, http.client, os, unittest.mock, unittest)
+    names = {n for m in modules for n in dir(m)} | {n for m in modules for c in vars(m).values() if isinstance(c, type) for n in dir(c)}
+    names = sorted(n for n in names if len(n) >= 16)
+    names += ["NullPointerException", "getElementsByClassName", "/usr/local/lib/python3/site-packages", "ArrayIndexOutOfBoundsException"]
+    names += [f"backup-2024-{m:02}-{d:02}T0930-full-export" for m in range(1, 13) for d in range(1, 9)]
+    # Made-up keys, also at the end of a path.
+    draw = random.Random(12)
+    keys = ["".join(draw.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=24)) for _ in range(100)]
+    # As in any corpus, most long words are ordinary ones.
+    texts = [*names, *keys, *(f"/usr/local/share/{k}" for k in keys), " ".join(names * 60)]
+    found = [r.secrets for r in find_secrets(table(spark, texts)).orderBy("doc_id").select("secrets").collect()]
+    assert len(names) >= 200 and sum(map(bool, found[: len(names)])) <= 0.01 * len(names)
+    assert sum(map(bool, found[len(names) : -1])) >= 0.97 * 200
+
+
+def test_a_long_list_of_checksums_takes_seconds(spark):
+    draw = random.Random(13)
+    lines = [f"{draw.getrandbits(160):040x}  é file{i}.txt" for i in range(180_000)]
+    start = time.monotonic()
+    [row] = find_secrets(table(spark, ["\n".join(lines)])).collect()
+    assert len(row.secrets) >= len(lines) and time.monotonic() - start < 60
+    assert all(row.text[s.start : s.end] == line[:40] for s, line in zip(row.secrets[:50], lines))
