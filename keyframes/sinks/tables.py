@@ -28,6 +28,7 @@ def table_folder(spark: SparkSession, name: str, database: str = DEFAULT_DATABAS
 class Staged:
     """A finished table that readers of ``target`` do not see yet."""
 
+    spark: SparkSession
     table: str
     target: str
     folder: str
@@ -61,7 +62,8 @@ def stage_table(
     spark = df.sparkSession
     ensure_database(spark, database)
     version = run_id()
-    staged = Staged(f"`{database}`.`{name}__{version}`", f"`{database}`.`{name}`", table_folder(spark, name, database, version))
+    folder = table_folder(spark, name, database, version)
+    staged = Staged(spark, f"`{database}`.`{name}__{version}`", f"`{database}`.`{name}`", folder)
     key = list(bucket_by or [])
     rows = df
     if buckets:
@@ -77,7 +79,7 @@ def publish_tables(staged: Sequence[Staged]) -> list[DataFrame]:
     """Point each target table at its staged rows, one catalog change after the other."""
     tables = []
     for own in staged:
-        spark = SparkSession.active()
+        spark = own.spark
         if spark.catalog.tableExists(own.target) and _definition(spark, own.target) == _definition(spark, own.table):
             spark.sql(f"ALTER TABLE {own.target} SET LOCATION '{own.folder}'")
             spark.catalog.refreshTable(own.target)
