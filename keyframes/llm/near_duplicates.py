@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyframes.llm.storage import stored
+from keyframes.llm.storage import numbered, stored
 from keyframes.llm.word_hashes import mixed, shingle_sets
 
 BANDS, ROWS = 32, 5
@@ -109,10 +109,9 @@ def _described(words: int, bands: int, rows: int):
 
 
 def _sets_of_nodes(words: int):
-    """The sets of nodes, also cut to 16-bit hashes, from rows of node, digest and text.
+    """The sets of nodes, also cut to 16-bit hashes, from rows of node and text.
 
-    Ids may repeat, so a text counts only if its set has the node's digest. Results leave
-    in small batches, since sets take more room than their texts.
+    Results leave in small batches, since sets take more room than their texts.
     """
 
     def packed(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -121,14 +120,10 @@ def _sets_of_nodes(words: int):
         return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), whole, short], names=["node", "shingles", "short"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()
         for batch in batches:
             nodes, sets, held = [], [], 0
             texts = (t.as_py() or b"" for t in batch.column("text"))
-            for node, digest, own in zip(batch.column("node").to_pylist(), batch.column("digest"), shingle_sets(texts, words)):
-                if node in done or xxhash.xxh3_128_digest(own.tobytes()) != digest.as_py():
-                    continue
-                done.add(node)
+            for node, own in zip(batch.column("node").to_pylist(), shingle_sets(texts, words)):
                 nodes.append(node)
                 sets.append(own)
                 held += len(own)
@@ -268,6 +263,7 @@ def group_near_duplicates(
     percent: int = 80,
     bands: int = BANDS,
     rows: int = ROWS,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -280,22 +276,27 @@ def group_near_duplicates(
     rows and rows with one id each get a row; those that bear the component's id are all
     kept. A row without an id is kept only if its whole component has none. Other columns
     are left out. An empty table gives no rows.
+
+    Rows are told apart by a number, for which the texts are written once. ``unique_ids``
+    saves that where every row has an id of its own.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    described = texts.select("id", _described(words, bands, rows)("text").alias("set")).select("id", "set.*")
+    texts = texts.withColumn("row", F.col("id")) if unique_ids else numbered(texts, "row")
+    described = texts.select("id", "row", _described(words, bands, rows)("text").alias("set")).select("id", "row", "set.*")
     described = stored(described, "signatures")
 
     # Equal sets are one node. Its number is drawn once, as the table is written.
-    nodes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    nodes = described.where("digest IS NOT NULL").groupBy("digest")
+    nodes = nodes.agg(F.min("id").alias("id"), F.min("row").alias("row"), F.first("bands").alias("bands"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(buckets.select("band", "pivot"), "band"), "buckets")
 
-    wanted = nodes.select("node", "digest", "id").join(members.select("node").distinct(), "node")
-    found = texts.alias("t").join(wanted.alias("w"), F.col("t.id").eqNullSafe(F.col("w.id")))
-    found = found.select("node", "digest", "text").mapInArrow(_sets_of_nodes(words), "node long, shingles array<long>, short binary")
+    wanted = nodes.select("node", "row").join(members.select("node").distinct(), "node")
+    found = texts.select("row", "text").join(wanted, "row").select("node", "text")
+    found = found.mapInArrow(_sets_of_nodes(words), "node long, shingles array<long>, short binary")
     sets = stored(found, "sets")
 
     linked = F.col("shared") * 100 >= F.col("joint") * percent
@@ -309,7 +310,8 @@ def group_near_duplicates(
         roots = components(links)
 
     placed = nodes.select("node", "digest", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = placed.groupBy("root").agg(F.min("id").alias("component_id"))
+    # Stored, so that the join can deal the nodes of one large component to several tasks.
+    groups = stored(placed.groupBy("root").agg(F.min("id").alias("component_id")), "components")
     placed = placed.join(groups, "root").select("digest", "component_id")
     return described.join(placed, "digest", "left").select(
         F.col("id").alias(id_col),

@@ -109,7 +109,8 @@ def find_repeats(
     found = docs.select(id_col, text_col).mapInArrow(cut, f"id {id_type}, start long, end long, digest binary")
     found = stored(found, "units")
     first = found.groupBy("digest").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n"))
-    first = first.where("n > 1").select("digest", "first")
+    # Stored, so that the join can deal the places of one frequent unit to several tasks.
+    first = stored(first.where("n > 1").select("digest", "first"), "repeated")
     later = found.join(first, "digest").where(~F.struct("id", "start", "end").eqNullSafe(F.col("first")))
     begin = F.when(F.col("id") == F.col("first.id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
     places = later.select("id", begin.alias("start"), "end", F.col("first.id").alias("first_id")).where("start < end")
@@ -135,11 +136,13 @@ def remove_repeats(
     An empty table gives an empty result.
     """
     columns = [c for c in docs.columns if c != out_col]
-    rows = numbered(docs.select(columns), "_row")
-    keyed = rows.select(F.struct(F.col(id_col).alias("id"), F.col("_row").alias("row")).alias("_key"), text_col)
-    places = find_repeats(keyed, id_col="_key", text_col=text_col, least_words=least_words)
+    rows = numbered(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")), "_row")
+    text = F.col("doc")[text_col]
+    keyed = rows.select(F.struct(F.col("doc")[id_col].alias("id"), F.col("_row").alias("row")).alias("_key"), text.alias("text"))
+    places = find_repeats(keyed, id_col="_key", text_col="text", least_words=least_words)
     places = places.groupBy(F.col("_key.row").alias("_row")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_places"))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    found = rows.join(places, "_row", "left").withColumn(out_col, F.coalesce("_places", none))
-    cleaned = replace_spans(F.col(text_col), F.col(out_col)).alias(text_col)
-    return found.select(*[cleaned if c == text_col else F.col(c) for c in columns], out_col)
+    found = rows.join(places, "_row", "left").withColumn("_places", F.coalesce("_places", none))
+    cleaned = replace_spans(text, F.col("_places"))
+    kept = [(cleaned if c == text_col else F.col("doc")[c]).alias(c) for c in columns]
+    return found.select(*kept, F.col("_places").alias(out_col))

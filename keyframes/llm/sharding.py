@@ -96,12 +96,13 @@ def assign_shards(
     Repeated rows each get a slot. Columns named ``shard`` or ``slot`` are replaced and all
     others stay. An empty table gives an empty result; a small one may leave shards empty.
     """
-    docs = docs.drop("shard", "slot").withColumns(
-        {
-            "_group": F.pmod(F.xxhash64(F.col(text_col)), F.lit(groups)),
-            "_part": F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(SALTS)),
-            "_size": size.cast("long"),
-        }
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    docs = docs.select(
+        F.struct(*others).alias("doc"),
+        F.col(id_col).alias("_id"),
+        F.pmod(F.xxhash64(F.col(text_col)), F.lit(groups)).alias("_group"),
+        F.pmod(F.xxhash64(F.col(id_col), F.lit(7)), F.lit(SALTS)).alias("_part"),
+        size.cast("long").alias("_size"),
     )
     parts = docs.groupBy("_group", "_part").agg(F.sum("_size").alias("bytes"), F.count("*").alias("n"))
     parts = stored(parts, "shard-sizes")
@@ -120,7 +121,7 @@ def assign_shards(
     before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts_at = parts.select("_group", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_earlier"))
     starts_at = starts_at.join(counts, "_group")
-    own = F.row_number().over(Window.partitionBy("_group", "_part").orderBy(id_col))
+    own = F.row_number().over(Window.partitionBy("_group", "_part").orderBy("_id"))
     placed = docs.withColumn("_row", own).join(starts_at, ["_group", "_part"])
     placed = placed.withColumn("slot", F.col("_before") + F.col("_earlier") + F.col("_row") - 1)
-    return placed.drop("_group", "_part", "_size", "_row", "_before", "_earlier")
+    return placed.select("doc.*", "shard", "slot")

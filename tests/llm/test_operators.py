@@ -127,7 +127,9 @@ def test_repeats_are_removed_from_each_row(spark, odd_texts):
     shared, own = " ".join(words(3, 30)), [" ".join(words(2200 + i, 12)) for i in range(4)]
     texts = [f"{own[0]}\n{shared}", f"{own[1]}\n{shared}\nend", f"{shared}\n{own[2]}", f"{own[3]}\n{shared}", own[3], None, "é"]
     docs = table(spark, texts, [1, 2, 2, None, None, 5, 6]).withColumn("removed", F.lit("old"))
+    docs = docs.withColumns({"_row": F.lit("own"), "_places": F.lit("own"), "doc": F.lit("own")})
     rows = remove_repeats(docs).collect()
+    assert {(r._row, r._places, r.doc) for r in rows} == {("own",) * 3}
     got = {(r.doc_id, r.text, tuple((s.start, s.end) for s in r.removed), r.n_chars) for r in rows}
     sizes = [None if t is None else len(t) for t in texts]
     size, at = len(shared), [len(o) + 1 for o in own]
@@ -191,7 +193,10 @@ def test_cuts_reach_the_least_capacity(sizes, shards):
 def test_shards_with_a_hot_text(spark, odd_texts):
     texts = [*(" ".join(words(s, 30)) for s in range(400)), *["hot text " * 20] * 300, *odd_texts[:6]]
     docs = table(spark, texts).withColumn("shard", F.lit("old"))
+    clashing = ("doc", "_id", "_group", "_part", "_size", "_row", "_before", "_earlier")
+    docs = docs.withColumns({c: F.lit("own") for c in clashing})
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    assert assign_shards(docs, size, shards=4).select(*clashing).distinct().collect() == [("own",) * 8]
     rows = assign_shards(docs, size, shards=4).select("text", "shard", "slot", size.alias("size")).collect()
     slots, total, place = defaultdict(list), Counter(), defaultdict(set)
     for r in rows:
@@ -362,6 +367,13 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert all(got[i].kept == (root[i] == i) and got[i].n_shingles == len(sets[i]) for i in got)
 
 
+def test_near_duplicates_without_ids(spark):
+    copies = [" ".join([*words(70, 60), *words(7000 + i, 1)]) for i in range(500)]
+    texts = [*copies, *copies[:100], " ".join(words(71, 60)), " ".join(words(71, 60))]
+    rows = group_near_duplicates(table(spark, texts, [None] * 600 + [8, None]), words=2).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in rows) == {(None, None, True): 600, (8, 8, True): 1, (None, 8, False): 1}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 90)] + [(3, 3)]
     found = components(spark.createDataFrame(links, "a bigint, b bigint").repartition(5)).collect()
