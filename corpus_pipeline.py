@@ -54,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     row, key = _unused(docs, "row"), _unused(docs, "key")
     rows = numbered(docs, row)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
-    groups = group_near_duplicates(rows.select(rank.alias(key), "text"), id_col=key)
+    groups = group_near_duplicates(rows.select(rank.alias(key), "text"), id_col=key, unique_ids=True)
     gone = groups.where("NOT kept").select(F.col(key)["row"].alias(row))
     return rows.join(gone, row, "left_anti").select(docs.columns)
 
