@@ -15,13 +15,18 @@ a join partition when a key is hot or broadcasts a measured small request side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from keyframes.functions.strings import contains_text
+from keyframes.operators.ordering import in_ranges
 from keyframes.session import checkpoint_dir
 
 COLUMN = ["row_key", "family", "qualifier"]
@@ -271,25 +276,81 @@ def _kill_seq(versions: DataFrame, predicate: DataFrame) -> DataFrame:
     return found
 
 
-def _newest_taken():
-    """A function that picks the versions that 'latest' requests take.
+def _count_after(asks: Iterable[int]) -> tuple[int, list[int]]:
+    """How a run of versions changes the number of versions taken, whatever it was before.
 
-    Rows come sorted by column, newest version first. Only the current column and the
-    number of its versions taken so far are held.
+    A version is taken if fewer than its ``asks`` newer ones are. So the number after the run
+    grows by 0 or 1 for each one more before it: from k, it is ``taken + k`` less the number of
+    ``points`` up to k. No point, nor ``taken``, is above the largest of ``asks``.
     """
+    taken, points = 0, []
+    for ask in asks:
+        if taken < ask:
+            # The smallest k that has reached ``ask`` stays there, and all below it gain one.
+            smaller = bisect_right(range(len(points)), ask - taken, key=lambda at: points[at] - at)
+            points.insert(smaller, ask - taken + smaller)
+            taken += 1
+    return taken, points
 
-    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        column, taken = None, 0
-        for batch in batches:
-            picked = []
-            for *own, asks in zip(batch["row_key"], batch["family"], batch["qualifier"], batch["asks"]):
-                if own != column:
-                    column, taken = own, 0
-                picked.append(taken < asks)
-                taken += picked[-1]
-            yield batch.loc[picked, ["row_key", "family", "qualifier", "ts"]]
 
-    return take
+def _range_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What a range does to the counts of its first and its last column.
+
+    Ranges follow each other in the order of columns, so only these two go on in other ranges.
+    """
+    fields = [*COLUMN, "__range"]
+    rows = (row for batch in batches for row in zip(*(batch[name].tolist() for name in [*fields, "asks"])))
+    ends = []
+    for column, own in groupby(rows, key=itemgetter(0, 1, 2, 3)):
+        ends = [*ends[:1], (*column, *_count_after(row[-1] for row in own))]
+    if ends:
+        yield pd.DataFrame(ends, columns=[*fields, "taken", "points"])
+
+
+def _taken_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many versions of a column earlier ranges take, from rows sorted by column and range."""
+    column, count = None, 0
+    for batch in batches:
+        before = []
+        for *own, taken, points in zip(*(batch[name] for name in [*COLUMN, "taken", "points"])):
+            if own != column:
+                column, count = own, 0
+            before.append(count)
+            count += taken - bisect_right(points, count)
+        yield batch[[*COLUMN, "__range"]].assign(before=before)
+
+
+def _newest_taken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The versions that 'latest' requests take, from a range sorted by column, newest first."""
+    column, taken = None, 0
+    for batch in batches:
+        picked = []
+        for *own, asks, before in zip(*(batch[name] for name in [*COLUMN, "asks", "before"])):
+            if own != column:
+                column, taken = own, before
+            picked.append(taken < asks)
+            taken += picked[-1]
+        yield batch.loc[picked, VERSION_KEY]
+
+
+def _taken_by_latest(asked: DataFrame) -> DataFrame:
+    """The versions of ``asked`` that are taken: those with fewer newer ones taken than ``asks``.
+
+    One column may have any number of versions, so they are cut into ranges. Each range first
+    tells what it does to the count for any start, then these are chained, and then every
+    range picks its versions from the start that is now known.
+    """
+    newest_first = [*COLUMN, F.desc("ts")]
+    ranged = in_ranges(asked, COLUMN, [F.desc("ts")])
+    key = ranged.select(*COLUMN, "__range").schema
+    ends = ranged.sortWithinPartitions(*newest_first).mapInPandas(
+        _range_ends, StructType([*key, StructField("taken", LongType()), StructField("points", ArrayType(LongType()))])
+    )
+    chained = ends.repartition(*COLUMN).sortWithinPartitions(*COLUMN, "__range")
+    before = chained.mapInPandas(_taken_before, StructType([*key, StructField("before", LongType())]))
+    # At most two rows for each range, so it can be broadcast.
+    started = ranged.join(F.broadcast(before), [*COLUMN, "__range"], "left").withColumn("before", F.coalesce("before", F.lit(0)))
+    return started.sortWithinPartitions(*newest_first).mapInPandas(_newest_taken, asked.select(*VERSION_KEY).schema)
 
 
 def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -302,9 +363,8 @@ def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFram
     older versions, and one falls to them if more such requests came before
     its removal by another kind than there are newer versions taken.
 
-    The number of Spark jobs does not depend on the log. The final pass over
-    one column's versions is sequential, in constant memory, and sees only
-    columns that 'latest' requests name.
+    The number of Spark jobs does not depend on the log, and the versions of one
+    column are dealt to many tasks.
     """
     requests = _requests(requests)
     predicate = requests.where(F.col("kind") != "latest")
@@ -316,9 +376,7 @@ def apply_deletes_in_order(versions: DataFrame, requests: DataFrame) -> DataFram
     both = removed.unionByName(latest.withColumn("value", F.lit(1)), allowMissingColumns=True)
     counted = _running(both, COLUMN, [F.asc_nulls_last("seq"), F.asc("value")], F.sum).where("value = 0")
     asked = counted.select(*VERSION_KEY, (F.col("running") + F.coalesce("carried", F.lit(0))).alias("asks")).where("asks > 0")
-    ordered = asked.repartition(*COLUMN).sortWithinPartitions(*COLUMN, F.desc("ts"))
-    taken = ordered.mapInPandas(_newest_taken(), versions.select(*VERSION_KEY).schema)
-    return kept.join(taken, VERSION_KEY, "left_anti")
+    return kept.join(_taken_by_latest(asked), VERSION_KEY, "left_anti")
 
 
 def rows_to_cells(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from bisect import bisect_right
+from collections import Counter
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -145,6 +149,39 @@ def test_many_separate_bursts_on_one_column(spark):
     assert {(r.row_key, r.family, r.qualifier, r.ts) for r in got.collect()} == apply_sequentially(versions, requests)
 
 
+def test_runs_of_versions_change_the_count_from_any_start():
+    chance = random.Random(5)
+    for _ in range(300):
+        asks = [chance.randrange(9) for _ in range(chance.randrange(12))]
+        taken, points = ops._count_after(asks)
+        assert points == sorted(set(points))
+        for start in range(12):
+            count = start
+            for ask in asks:
+                count += count < ask
+            assert start + taken - bisect_right(points, start) == count
+
+
+def test_one_column_with_most_versions_is_spread_over_tasks(spark):
+    chance = random.Random(3)
+    asks = {("hot", "f", "q", ts): chance.randrange(1, 400) for ts in range(6000)}
+    asks |= {(f"r{at}", "f", "q", ts): chance.randrange(1, 4) for at in range(40) for ts in range(5)}
+    rows = spark.createDataFrame([(*key, n) for key, n in asks.items()], "row_key string, family string, qualifier string, ts long, asks long")
+    want, taken = set(), Counter()
+    for key in sorted(asks, key=lambda v: (v[:3], -v[3])):
+        if taken[key[:3]] < asks[key]:
+            taken[key[:3]] += 1
+            want.add(key)
+    # So few rows would otherwise be put back into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranges = ops.in_ranges(rows, ops.COLUMN, [F.desc("ts")]).where("row_key = 'hot'").select("__range").distinct()
+        assert ranges.count() >= 3
+        assert {tuple(r) for r in ops._taken_by_latest(rows).collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 KINDS = ["latest", "latest", "latest", "version", "column", "column_upto", "family", "family_upto", "family_version", "row"]
 version = st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["f1", "f2"]), st.sampled_from(["q1", "q2"]), st.integers(1, 6))
 request = st.tuples(
