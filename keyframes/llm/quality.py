@@ -142,13 +142,16 @@ def train_quality_model(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [passage_features(t.as_py() or b"").astype(np.float16).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["label", "passages"])
+            found = [passage_features(t.as_py() or b"").astype(np.float16).tobytes() for t in batch.column(2)]
+            columns = [batch.column(0), batch.column(1), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "label", "passages"])
 
     sample = docs.select(id_col, F.col(text_col).cast("binary").alias("_text")).join(F.broadcast(known), id_col)
-    sample = sample.select(F.col("_label").cast("long"), "_text").mapInArrow(features, "label long, passages binary")
+    sample = sample.select(F.xxhash64(id_col), F.col("_label").cast("long"), "_text")
+    # Sorted, so that the model does not depend on how the rows lie in files.
+    sample = sample.mapInArrow(features, "place long, label long, passages binary").orderBy("place", "label", "passages")
     bags, targets, held = [], [], 0
-    for label, packed in sample.toLocalIterator():
+    for _, label, packed in sample.toLocalIterator():
         bag = np.frombuffer(packed, np.float16).reshape(-1, _FEATURES).astype(np.float32)
         if held + len(bag) > passages:
             continue
