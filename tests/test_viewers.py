@@ -77,6 +77,14 @@ def test_similar_movies_with_a_user_who_likes_most(spark, likes_per_task):
     assert {(r.movie_id, r.rank): (r.similar_id, r.common, r.similarity) for r in found.collect()} == want
 
 
+def test_pairs_of_likes_are_no_rows(spark):
+    # Every user likes all movies: as rows, the pairs would be 80 times the likes.
+    rows = [(u, m, 5.0) for u in range(10) for m in range(80)]
+    found = similar_movies(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), k=3)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.similar_id for r in found.where("movie_id = 1").orderBy("rank").collect()] == [0, 2, 3]
+
+
 def test_sessions(spark):
     # One user has most rows, in sessions that cross ranges; a late row links two sessions.
     busy = [(1, i % 9, 100 * i + (5000 if i >= 3000 else 0), i) for i in range(6000)]
