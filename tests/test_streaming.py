@@ -14,6 +14,7 @@ from keyframes.plans.loads import load_lines
 from keyframes.sources.tables import read_table
 from keyframes.sources.text import RATINGS
 from keyframes.streaming import jobs
+from keyframes.streaming.seen_lines import SeenLines
 from keyframes.streaming.upsert_log import UpsertLog, write_batch
 
 from .conftest import canonical
@@ -80,6 +81,26 @@ def test_average_ratings_ignore_redelivered_lines(spark, small_dir, tmp_path):
     assert canonical(got.collect()) == canonical(want.collect())
 
 
+def test_seen_lines_of_any_number(spark, tmp_path):
+    numbers = [[0, 7, 8, 32767, 32768, -1, 2**40, None, None, 7], [0, 1, 7, 32768, 32769, -2, 2**40 + 1, None], [1, 8, -1, -2, 9]]
+    seen, found = SeenLines(str(tmp_path / "lines")), []
+    for batch_id, own in enumerate(numbers):
+        batch = spark.createDataFrame([(n, 1.0) for n in own], "line_no long, rating double")
+        for _ in range(2):  # The second time is a replay.
+            found.append({r.line_no for r in seen.new_in(batch, batch_id).collect()})
+            seen.add(batch, batch_id)
+    assert found[::2] == found[1::2] == [set(numbers[0]), {1, 32769, -2, 2**40 + 1}, {9}]
+
+
+def test_average_ratings_keep_no_row_for_each_line(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id AS line_no", "id % 9 AS movie_id", "CAST(id % 5 AS double) AS rating")
+    rows.write.parquet(str(tmp_path / "source"))
+    stream = jobs.parquet_stream(spark, str(tmp_path / "source"), rows.schema)
+    jobs.maintain_rating_sums(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    kept = [os.path.join(d, f) for top in ("out", "out__lines", "checkpoint") for d, _, files in os.walk(tmp_path / top) for f in files]
+    assert sum(map(os.path.getsize, kept)) < 200_000
+
+
 def test_latest_cells_from_out_of_order_puts(spark, small_dir, tmp_path):
     cells = read_table(spark, small_dir, "profile_cells")
     log = run_in_two_sessions(spark, cells, "seq", tmp_path, jobs.maintain_latest_cells)
