@@ -140,6 +140,17 @@ def test_daily_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     assert got == {"1970-04-11": 3, "1970-04-12": 2}
 
 
+def test_daily_counts_keep_no_row_for_each_line(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id AS line_no", "id % 900000 AS ts")
+    rows.write.parquet(str(tmp_path / "source"))
+    stream = jobs.parquet_stream(spark, str(tmp_path / "source"), rows.schema)
+    jobs.maintain_daily_counts(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    kept = [os.path.join(d, f) for top in ("out", "out__lines", "checkpoint") for d, _, files in os.walk(tmp_path / top) for f in files]
+    assert sum(map(os.path.getsize, kept)) < 200_000
+    counts = {r.day: r.ratings for r in jobs.read_daily_counts(spark, str(tmp_path / "out")).collect()}
+    assert counts == {"1970-01-01": 86400, "1970-01-02": 86400, "1970-01-03": 27200}
+
+
 def test_compacted_log_reads_like_the_whole_log(spark, tmp_path):
     schema = "k bigint, v string, o bigint"
     batches = [
