@@ -23,22 +23,46 @@ SESSION_GAP = 1800
 def activity_sessions(ratings: DataFrame, tags: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's ratings and tags in sessions without a pause of more than ``gap`` seconds.
 
-    The order of arrival does not matter. A session may run over any number of ranges: its
-    start is the latest start at or before a row, whichever range that lies in.
+    The order of arrival does not matter. Rows are shuffled once, by user and span of time, in
+    which copies of a line meet as well. Sessions are found in each span; only those
+    near its ends can go on in the next one and are then linked.
     """
-    columns = ["user_id", "ts", "movie_id"]
-    lines = distinct_lines(ratings.select(*columns, "line_no")).select(*columns, F.lit(1).alias("rating"))
-    lines = lines.unionByName(distinct_lines(tags.select(*columns, "line_no")).select(*columns, F.lit(0).alias("rating")))
-    key, order = ["user_id"], [F.asc("ts")]
-    ranged = running(in_ranges(lines, key, order), key, order, {"before": ("max", F.col("ts"))}, own_row=False)
-    starts = F.when(F.col("before").isNull() | (F.col("ts") - F.col("before") > gap), F.col("ts"))
-    sessions = running(ranged, key, order, {"started_at": ("max", starts)})
-    return sessions.groupBy("user_id", "started_at").agg(
+    width = max(86_400, 48 * gap)
+    columns = ["user_id", "ts", "movie_id", "line_no"]
+    lines = ratings.select(*columns, F.lit(1).alias("rating")).unionByName(tags.select(*columns, F.lit(0).alias("rating")))
+    group = ["user_id", "span"]
+    lines = lines.withColumn("span", F.col("ts") - F.pmod("ts", F.lit(width))).repartition(*group)
+    lines = lines.dropDuplicates([*group, "rating", "line_no"])
+    parts = _with_start(lines, group, "ts", "ts", gap).groupBy(*group, "started_at").agg(
         F.max("ts").alias("ended_at"),
         F.sum("rating").alias("ratings"),
         F.sum(1 - F.col("rating")).alias("tags"),
+        F.collect_set("movie_id").alias("seen"),
+    )
+    near_end = (F.col("started_at") - F.col("span") <= gap) | (F.col("span") + width - F.col("ended_at") <= gap)
+    near_end = F.coalesce(near_end, F.lit(False))
+    result = ["user_id", "started_at", "ended_at", "ratings", "tags"]
+    whole = parts.where(~near_end).select(*result, F.size("seen").cast("bigint").alias("movies"))
+    linked = _with_start(parts.where(near_end).withColumnRenamed("started_at", "from"), ["user_id"], "from", "ended_at", gap)
+    # One row for each movie of a part; the first also stands for the part's counts.
+    linked = linked.select(*result, F.posexplode_outer("seen").alias("place", "movie_id"))
+    once = F.coalesce("place", F.lit(0)) == 0
+    linked = linked.groupBy("user_id", "started_at").agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum(F.when(once, F.col("ratings"))).alias("ratings"),
+        F.sum(F.when(once, F.col("tags"))).alias("tags"),
         F.count_distinct("movie_id").alias("movies"),
     )
+    return whole.unionByName(linked)
+
+
+def _with_start(rows: DataFrame, group: list[str], start: str, end: str, gap: int) -> DataFrame:
+    """Add ``started_at``: the latest ``start`` so far that lies more than ``gap`` after the ``end`` before it."""
+    order = Window.partitionBy(*group).orderBy(start)
+    before = F.lag(end).over(order)
+    rows = rows.withColumn("__new", F.when(before.isNull() | (F.col(start) - before > gap), F.col(start)))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("started_at", F.max("__new").over(so_far)).drop("__new")
 
 
 def user_retention(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -102,6 +102,15 @@ def test_sessions(spark):
     ]
 
 
+def test_sessions_shuffle_rows_once(spark):
+    # A session of three days, through both midnights, in which movies come again.
+    rows = [(1, i % 5, 1000 * i, i) for i in range(200)]
+    found = activity_sessions(spark.createDataFrame([*rows, rows[3]], LINES), spark.createDataFrame([(1, 9, 86399, 1), (1, 8, 10**6, 2)], LINES))
+    # Rows cut into ranges would be written in between and shuffled again.
+    assert "__range" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 199000, 200, 1, 6), (1, 10**6, 10**6, 0, 1, 1)]
+
+
 def test_profiles_of_a_busy_user(spark):
     draw = random.Random(9)
     cells = [("user#000000000001", "info", "city", draw.randrange(10**6), f"made-up city {i}", i) for i in range(3000)]
