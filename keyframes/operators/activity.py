@@ -1,23 +1,23 @@
 """What users do over time: sessions, retention and profiles as they were at a moment.
 
-A user may hold a large share of all rows. Rows are therefore cut into ranges of user and
-time, and what a range needs from earlier ones is carried on to it (see ``ordering``).
+A user may hold a large share of all rows. Rows are therefore dealt out by user and span of
+time, and what a span needs from earlier ones is carried on to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyframes.operators.cells import put_versions
-from keyframes.operators.keyed import distinct_lines
 from keyframes.operators.movies import month_of
-from keyframes.operators.ordering import in_ranges, running
 
 #: Seconds without activity after which the next row starts a new session.
 SESSION_GAP = 1800
+#: Milliseconds of a user's ratings and profile versions that are put in order together.
+PROFILE_SPAN = 90 * 86_400_000
 
 
 def activity_sessions(ratings: DataFrame, tags: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -86,26 +86,35 @@ def with_profile_at_time(ratings: DataFrame, cells: DataFrame, fields: Mapping[s
     """Each rating line with what the user's profile said at that moment.
 
     ``fields`` names the new columns, each with the family and qualifier of its cells. Ratings
-    and cell versions are put in one order by user and time; the newest version so far is then
-    a running maximum. Cell times are milliseconds, rating times seconds.
+    and cell versions are shuffled once, by user and span of time, and put in order there; the
+    newest version so far is then a running maximum. What was newest before a span comes from
+    one row for each user and span. Cell times are milliseconds, rating times seconds.
     """
-    columns = ["line_no", "user_id", "movie_id", "rating", "ts"]
-    user = F.col("user_id").cast("string")
-    padded = F.lpad(user, F.greatest(F.lit(12), F.length(user)), F.lit("0"))
-    lines = distinct_lines(ratings.select(*columns)).select(
-        F.concat(F.lit("user#"), padded).alias("row_key"), (F.col("ts") * 1000).alias("at"), F.lit(1).alias("kind"),
-        F.struct(*columns).alias("line"),
-    )
+    lines = ratings.select("user_id", (F.col("ts") * 1000).alias("at"), F.lit(1).alias("kind"), "line_no", "movie_id", "rating")
     named = {c: (F.col("family") == family) & (F.col("qualifier") == name) for c, (family, name) in fields.items()}
     wanted = F.lit(False)
     for condition in named.values():
         wanted = wanted | condition
-    versions = put_versions(cells.where(wanted))
-    versions = versions.select(
-        "row_key", F.col("ts").alias("at"), F.lit(0).alias("kind"),
-        *(F.when(condition, F.struct("ts", "value")).alias(f"new_{c}") for c, condition in named.items()),
-    )
-    key, order = ["row_key"], [F.asc("at"), F.asc("kind")]
-    both = in_ranges(lines.unionByName(versions, allowMissingColumns=True), key, order)
-    known = running(both, key, order, {c: ("max", F.col(f"new_{c}")) for c in fields}).where("kind = 1")
-    return known.select("line.*", *(F.col(c)["value"].alias(c) for c in fields))
+    user = F.substring("row_key", 6, 1_000).try_cast("bigint")
+    versions = put_versions(cells.where(wanted)).withColumn("user_id", user).where(F.col("row_key") == _row_key("user_id"))
+    versions = versions.groupBy("user_id", F.col("ts").alias("at"), F.lit(0).alias("kind")).agg(
+        *(F.max(F.when(condition, F.struct("ts", "value"))).alias(c) for c, condition in named.items())
+    )
+    group = ["user_id", "span"]
+    both = lines.unionByName(versions, allowMissingColumns=True)
+    both = both.withColumn("span", F.col("at") - F.pmod("at", F.lit(PROFILE_SPAN))).repartition(*group)
+
+    earlier = Window.partitionBy("user_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    before = both.groupBy(*group).agg(*(F.max(c).alias(c) for c in fields))
+    before = before.select(*group, *(F.max(c).over(earlier).alias(f"before_{c}") for c in fields))
+    so_far = Window.partitionBy(*group).orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    # Copies of a line are equal and meet in its span.
+    known = both.distinct().withColumns({c: F.max(c).over(so_far) for c in fields}).where("kind = 1").join(before, group, "left")
+    values = [F.coalesce(c, f"before_{c}")["value"].alias(c) for c in fields]
+    return known.select("line_no", "user_id", "movie_id", "rating", F.expr("at div 1000").alias("ts"), *values)
+
+
+def _row_key(column: str) -> Column:
+    """The row key of a user's cells: the id, padded to 12 digits."""
+    user = F.col(column).cast("string")
+    return F.concat(F.lit("user#"), F.lpad(user, F.greatest(F.lit(12), F.length(user)), F.lit("0")))

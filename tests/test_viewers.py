@@ -127,3 +127,19 @@ def test_profiles_of_a_busy_user(spark):
     for row in found:
         known = [ts for ts in order if ts <= row.ts * 1000] if row.user_id == 1 else []
         assert row.city == (versions[known[-1]] if known else None)
+
+
+def test_profiles_from_earlier_years(spark):
+    year = 31_536_000
+    cells = [("user#000000000001", "info", "city", 5000, "made-up city", 1), ("user#000000000001", "info", "lang", 9 * year * 1000, "xx", 2)]
+    ratings = [(1, 1, 5, 4.0, 4), (2, 1, 5, 4.0, 5), (3, 1, 5, None, 8 * year), (4, 1, 6, 1.0, 20 * year), (4, 1, 6, 1.0, 20 * year), (5, 2, 6, 1.0, 9)]
+    found = with_profile_at_time(
+        spark.createDataFrame(ratings, "line_no long, user_id long, movie_id long, rating double, ts long"),
+        spark.createDataFrame(cells, "row_key string, family string, qualifier string, ts long, value string, seq long"),
+        {"city": ("info", "city"), "lang": ("info", "lang")},
+    )
+    # Rows cut into ranges would be written in between and shuffled again.
+    assert "__range" not in found._jdf.queryExecution().executedPlan().toString()
+    known = {r.line_no: (r.ts, r.city, r.lang) for r in found.collect()}
+    city = "made-up city"
+    assert known == {1: (4, None, None), 2: (5, city, None), 3: (8 * year, city, None), 4: (20 * year, city, "xx"), 5: (9, None, None)}
