@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from keyframes.operators.activity import activity_sessions, with_profile_at_time
+from keyframes.operators import recommend
 from keyframes.operators.recommend import fit_ratings_model, top_unseen_movies
 from keyframes.operators.similar import similar_movies
 from keyframes.plans import viewers
@@ -38,6 +39,13 @@ def test_two_groups_get_their_own_movies(spark):
     assert sum(r.user_id % 2 == r.movie_id % 2 for r in found) >= 0.9 * len(found)
 
 
+def test_factorisation_blocks_hold_as_much_as_a_task_can():
+    # With a block for each million ratings, what every step sends grows with the square of the ratings.
+    ids, ratings = 3_300_000, 720_000_000
+    blocks = min(max(ratings // recommend.BLOCK_RATINGS, recommend.LEAST_BLOCKS), recommend.MOST_BLOCKS)
+    assert ids * blocks * 10 * 4 < 5 * ratings
+
+
 def test_every_user_gets_all_candidates_or_ten(spark, data_dir):
     found = defaultdict(list)
     for r in viewers.recommend_movies(spark, data_dir).collect():
