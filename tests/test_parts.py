@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyframes.plans.deliveries import merge_delivery
 from keyframes.sinks import parts
@@ -47,6 +48,32 @@ def test_small_merge_leaves_other_parts_alone(spark, stored):
     assert all(files(spark, "kept")[part] == listed[part] for part in after if part not in new)
 
 
+def test_merge_reads_stored_rows_where_they_lie(spark, stored, monkeypatch, capsys):
+    written, publish = [], parts._publish
+    monkeypatch.setattr(parts, "_publish", lambda rows, *rest: written.append(rows) or publish(rows, *rest))
+    merge_parts(spark.createDataFrame([(u, 3, 5.0, 1) for u in range(60)], SCHEMA), "kept")
+    written[0].explain()
+    plan = capsys.readouterr().out.splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join" in line and "LeftAnti" in line)
+    scan = next(i for i, line in enumerate(plan) if i > join and "FileScan" in line)
+    assert "Bucketed: true" in plan[scan]
+    assert not any("Exchange" in line for line in plan[join:scan])
+
+
+def test_table_stored_without_buckets_is_merged_too(spark):
+    rated = [(u, m, 3.0, 100) for u in range(20) for m in range(5)]
+    part = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(8)).cast("int")
+    early = spark.createDataFrame(rated, SCHEMA).withColumn("part", part)
+    spark.sql("CREATE DATABASE IF NOT EXISTS movielens")
+    early.write.partitionBy("part").saveAsTable("movielens.early__1")
+    properties = "'keyed.version' = 'movielens.early__1', 'keyed.key' = 'user_id,movie_id', 'keyed.parts' = '8'"
+    columns = "user_id, movie_id, rating, ts"
+    spark.sql(f"CREATE VIEW movielens.early TBLPROPERTIES ({properties}) AS SELECT {columns} FROM movielens.early__1")
+    changes = [(u, 2, 5.0, 1) for u in range(30)]
+    want = {r[:2]: r for r in rated} | {r[:2]: r for r in changes}
+    assert rows(merge_parts(spark.createDataFrame(changes, SCHEMA), "early")) == sorted(want.values(), key=str)
+
+
 def test_second_merge_writes_nothing(spark, stored):
     changes = spark.createDataFrame([(3, 4, 5.0, 1), (41, 4, None, None)], SCHEMA)
     once = rows(merge_parts(changes, "kept"))
